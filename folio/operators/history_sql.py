@@ -6,7 +6,7 @@ intervals, and the history is assembled from full outer joins instead of one
 merged series.
 """
 
-from folio.operators.snapshot_sql import PRICES
+from folio.operators.snapshot_sql import HOLDINGS_SNAPSHOT, PRICES
 
 
 def _positions(keep_interest: bool) -> str:
@@ -245,3 +245,30 @@ SELECT n.portfolio_id, n.date, index_value, speculative_value,
            OVER (PARTITION BY n.portfolio_id ORDER BY n.date)
          - (cash_accounts + contributions - owed_cash - CAST(c.savings_offset AS DOUBLE)) AS capital_gain
 FROM nw0 n JOIN cfg c USING (portfolio_id)"""
+
+# The report writers and the incremental history return the rows of the reports they maintain.
+NET_WORTH_HISTORY_REPORT = NET_WORTH_HISTORY
+HISTORY_REFRESH_AFTER_RESTART = NET_WORTH_HISTORY
+UNLEVERAGED_HISTORY_REPORT = UNLEVERAGED_HISTORY
+
+LEDGER_POSITION_STREAM = """WITH rows AS (
+  SELECT * FROM ledger
+  WHERE date IS NOT NULL AND name IS NOT NULL AND account_class IS NOT NULL AND unit_type IS NOT NULL
+    AND txn_type IS DISTINCT FROM 'loan interest'
+)
+SELECT portfolio_id, name, account_class, unit_type, CAST(sum(coalesce(qty, 0)) AS DECIMAL(28,8)) AS qty,
+       max(date) AS last_date
+FROM rows GROUP BY ALL"""
+
+BALANCE_SHEET_RUN = (
+    "WITH snap AS ("
+    + HOLDINGS_SNAPSHOT.replace("WITH", "WITH", 1)
+    + "), hist AS ("
+    + NET_WORTH_HISTORY
+    + """),
+s AS (SELECT portfolio_id, count(*) AS snapshot_rows FROM snap GROUP BY ALL),
+h AS (SELECT portfolio_id, count(*) AS history_rows FROM hist GROUP BY ALL)
+SELECT coalesce(s.portfolio_id, h.portfolio_id) AS portfolio_id,
+       coalesce(s.snapshot_rows, 0) AS snapshot_rows, coalesce(h.history_rows, 0) AS history_rows
+FROM s FULL JOIN h ON s.portfolio_id = h.portfolio_id"""
+)

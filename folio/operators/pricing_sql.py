@@ -122,3 +122,6 @@ FROM rows GROUP BY code HAVING count(DISTINCT name) >= 2"""
 PRICE_REFRESH = _q("""SELECT v.date, v.name, v.unit_price FROM asset_values v
 WHERE NOT EXISTS (SELECT 1 FROM board b WHERE b.date = v.date AND b.name = v.name)
 UNION ALL SELECT date, name, CAST(round(unit_price, 8) AS DECIMAL(18,8)) FROM board""")
+
+# The streaming board converges on the batch board for the same responses.
+PRICE_BOARD_STREAM = PRICE_BOARD

@@ -112,3 +112,6 @@ FROM unit_holdings WHERE qty <> 0 GROUP BY name"""
 APPROX_HOLDERS_PER_ASSET = "WITH" + SNAPSHOT_PARTS + """
 SELECT name, count(DISTINCT portfolio_id) AS approx_holders
 FROM unit_holdings WHERE qty <> 0 GROUP BY name"""
+
+# The snapshot writer returns the snapshot's rows.
+HOLDINGS_SNAPSHOT_REPORT = HOLDINGS_SNAPSHOT
