@@ -129,72 +129,85 @@ def _intervals(positions: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def _days(start, stop):
+    """Every day from ``start`` through ``stop``; empty when ``start`` is later."""
+    return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
+
+
+def _on_entry_days(rows: DataFrame, positions: DataFrame, config: DataFrame, latest, day: str) -> DataFrame:
+    """Rows whose ``day`` is one of the portfolio's entry days outside the calendar range."""
+    entry_days = _outside_entry_days(positions, config, latest).select("portfolio_id", F.col("date").alias(day))
+    return rows.join(entry_days, ["portfolio_id", day], "left_semi")
+
+
 def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame) -> DataFrame:
     """Each holding's position on every report day from its first entry on.
 
     This is the dense form (holdings x days); reports value positions with
-    :func:`market_values`, which never builds it.
+    :func:`market_values`, which never builds it. Days inside the calendar range
+    need no check; only the few interval days outside it are matched against the
+    portfolio's entry days.
     """
     latest = latest_date(prices)
-    last_day = F.greatest(latest, F.col("last_entry"))
-    days = _intervals(positions, config).select(
-        *HOLDING,
-        "qty_cum",
-        "calendar_start",
-        F.explode(F.sequence("date", F.coalesce(F.date_sub("next_date", 1), last_day))).alias("date"),
+    iv = _intervals(positions, config)
+    last = F.coalesce(F.date_sub("next_date", 1), F.greatest(latest, F.col("last_entry")))
+    start, cal = F.col("date"), F.col("calendar_start")
+    inside = iv.select(
+        *HOLDING, "qty_cum", F.explode(_days(F.greatest(start, cal), F.least(last, latest))).alias("day")
     )
-    outside = _outside_entry_days(positions, config, latest)
-    return (
-        days.join(outside, ["portfolio_id", "date"], "left")
-        .filter(
-            ((F.col("date") >= F.col("calendar_start")) & (F.col("date") <= latest))
-            | F.col("is_entry_day").isNotNull()
-        )
-        .select("portfolio_id", "date", "name", "account_class", "unit_type", "qty_cum")
+    outside_days = F.concat(
+        _days(start, F.least(last, F.date_sub(cal, 1))), _days(F.greatest(start, F.date_add(latest, 1)), last)
+    )
+    outside = _on_entry_days(
+        iv.select(*HOLDING, "qty_cum", F.explode(outside_days).alias("day")), positions, config, latest, "day"
+    )
+    return inside.unionByName(outside).select(
+        "portfolio_id", F.col("day").alias("date"), "name", "account_class", "unit_type", "qty_cum"
+    )
+
+
+def _priced(intervals: DataFrame, prices: DataFrame) -> DataFrame:
+    """Prices of each interval's name dated inside ``[start, end)``.
+
+    Intervals are exploded into the months they overlap and joined on (name,
+    month), which bounds the candidates by the output and spreads hot names.
+    """
+    months = intervals.withColumn(
+        "month",
+        F.explode(F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("end", 1), "month"), F.expr("INTERVAL 1 MONTH"))),
+    )
+    priced = prices.select("name", F.col("date").alias("price_date"), F.trunc("date", "month").alias("month"), "unit_price")
+    return months.join(priced, ["name", "month"]).filter(
+        (F.col("price_date") >= F.col("start")) & (F.col("price_date") < F.col("end"))
     )
 
 
 def market_values(positions: DataFrame, config: DataFrame, prices: DataFrame) -> DataFrame:
     """Value each position on the report days its asset has a price of its own.
 
-    Quantities carry forward between entries; prices never do.
+    Quantities carry forward between entries; prices never do. The part of an
+    interval inside ``[calendar_start, L]`` is valued on every price date; a part
+    before the calendar start only on the portfolio's entry days.
     """
     latest = latest_date(prices)
-    intervals = _intervals(positions, config).filter(F.col("date") <= latest)
-    valid_to = F.least(F.coalesce("next_date", F.date_add(latest, 1)), F.date_add(latest, 1))
-    month_keys = intervals.withColumn("valid_to", valid_to).withColumn(
-        "month",
-        F.explode(
-            F.sequence(
-                F.trunc("date", "month"),
-                F.trunc(F.date_sub("valid_to", 1), "month"),
-                F.expr("INTERVAL 1 MONTH"),
-            )
-        ),
+    iv = _intervals(positions, config).filter(F.col("date") <= latest)
+    end = F.least(F.coalesce("next_date", F.date_add(latest, 1)), F.date_add(latest, 1))
+    cal = F.col("calendar_start")
+    keep = [*HOLDING, "qty_cum"]
+    inside = iv.select(*keep, F.greatest("date", cal).alias("start"), end.alias("end"))
+    before = iv.filter(F.col("date") < cal).select(*keep, F.col("date").alias("start"), F.least(end, cal).alias("end"))
+    valued = _priced(inside.filter(F.col("start") < F.col("end")), prices).unionByName(
+        _on_entry_days(_priced(before.filter(F.col("start") < F.col("end")), prices), positions, config, latest, "price_date")
     )
-    priced = prices.select(
+    return valued.select(
+        "portfolio_id",
+        F.col("price_date").alias("date"),
         "name",
-        F.col("date").alias("price_date"),
-        F.trunc("date", "month").alias("month"),
+        "account_class",
+        "unit_type",
+        "qty_cum",
         "unit_price",
-    )
-    candidates = month_keys.join(priced, ["name", "month"]).filter(
-        (F.col("price_date") >= F.col("date")) & (F.col("price_date") < F.col("valid_to"))
-    )
-    outside = _outside_entry_days(positions, config, latest).withColumnRenamed("date", "price_date")
-    return (
-        candidates.join(outside, ["portfolio_id", "price_date"], "left")
-        .filter((F.col("price_date") >= F.col("calendar_start")) | F.col("is_entry_day").isNotNull())
-        .select(
-            "portfolio_id",
-            F.col("price_date").alias("date"),
-            "name",
-            "account_class",
-            "unit_type",
-            "qty_cum",
-            "unit_price",
-            times("qty_cum", "unit_price").alias("market_value"),
-        )
+        times("qty_cum", "unit_price").alias("market_value"),
     )
 
 

@@ -22,6 +22,7 @@ from folio.operators import snapshot as S
 from folio.operators.prices import deduplicated_prices as _dedup
 from folio.operators.prices import price_coverage as _coverage
 from folio.sources import feeds
+from folio.session import materialize
 from folio.sources.tables import Tables, load_tables
 
 
@@ -37,14 +38,16 @@ class HistoryInputs:
 def history_inputs(t: Tables, cfg: ReportConfig = DEFAULT, with_loans: bool = True) -> HistoryInputs:
     """The shared chain of the history reports.
 
-    Without loans (the notebook's report) interest entries stay in the positions,
+    Prices, positions and the portfolio parameters are read by several branches of
+    each report, so they are materialized once per run (see
+    :func:`folio.session.materialize`). Without loans (the notebook's report) interest entries stay in the positions,
     where they become cash holdings, and no liabilities are read.
     """
-    prices = _dedup(t.asset_values)
+    prices = materialize(_dedup(t.asset_values))
     position_cfg = cfg if with_loans else dataclasses.replace(cfg, interest_type=None)
-    positions = P.running_positions(t.ledger, position_cfg)
-    config = P.portfolio_config(
-        t.ledger, t.bank_balances, t.loan_balances, t.portfolio_settings, positions, position_cfg
+    positions = materialize(P.running_positions(t.ledger, position_cfg))
+    config = materialize(
+        P.portfolio_config(t.ledger, t.bank_balances, t.loan_balances, t.portfolio_settings, positions, position_cfg)
     )
     values = P.market_values(positions, config, prices)
     frame = H.report_frame(

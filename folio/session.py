@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that shape the plans: AQE re-plans joins from runtime sizes (broadcast
 # only below the threshold, sort-merge beyond it) and splits skewed partitions.
@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     then registered as the session's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
@@ -60,6 +62,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Meant for reduced intermediate tables that several branches of one report
+    read: they are computed once instead of once per branch (each recompute would
+    scan the raw ledger again), and a lost executor re-reads the saved blocks
+    instead of recomputing them. The partitioning of ``df`` is kept.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, named by ``parts``; created for local paths."""
     path = "/".join([shared_dir(spark), *parts])
