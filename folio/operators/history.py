@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from folio.config import DEFAULT, ReportConfig
 from folio.functions.columns import growth_curve, qty_or_zero, safe_divide, times
-from folio.operators.positions import CONFIG_COLUMNS, daily_values
+from folio.operators.positions import CONFIG_COLUMNS
 
 KEY = ["portfolio_id", "date"]
 
@@ -37,8 +37,8 @@ def cash_totals(bank_balances: DataFrame) -> DataFrame:
     )
 
 
-def daily_contributions(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Money put in per portfolio and day: buys, sells and proceeds at same-day prices.
+def _priced_trades(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Buys, sells and sale proceeds per (portfolio, date, name), worth at the same-day price.
 
     Entries are netted per name and day before the price lookup, so the join sees
     one row per (portfolio, date, name). An unpriced trade is worth 0 but keeps its
@@ -49,33 +49,56 @@ def daily_contributions(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig
         .groupBy("portfolio_id", "date", "name")
         .agg(F.sum("qty").alias("qty"))
     )
-    return (
-        trades.join(prices, ["date", "name"], "left")
-        .groupBy(*KEY)
-        .agg(F.sum(F.coalesce(times("qty", "unit_price"), F.lit(0.0))).alias("contributed"))
+    return trades.join(prices, ["date", "name"], "left").select(
+        *KEY, F.coalesce(times("qty", "unit_price"), F.lit(0.0)).alias("worth")
     )
 
 
+def daily_contributions(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Money put in per portfolio and day: buys, sells and proceeds at same-day prices."""
+    return _priced_trades(ledger, prices, cfg).groupBy(*KEY).agg(F.sum("worth").alias("contributed"))
+
+
 def cumulative_contributions(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return daily_contributions(ledger, prices, cfg).select(
         *KEY, F.sum("contributed").over(_running()).alias("contributions")
     )
 
 
-def _daily_interest(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
-    return (
-        ledger.filter((F.col("txn_type") == cfg.interest_type) & F.col("date").isNotNull())
-        .groupBy(*KEY)
-        .agg((-F.sum(qty_or_zero("qty"))).alias("interest_day"))
-    )
+def _shape(df: DataFrame, kind: str, amount=None, value=None, name=None, cls=None) -> DataFrame:
+    """Rows of one input in the common stacked shape."""
 
+    def typed(col, data_type):
+        return (col if col is not None else F.lit(None)).cast(data_type)
 
-def _daily_liabilities(loan_balances: DataFrame) -> DataFrame:
-    return loan_balances.groupBy(*KEY).agg(
-        F.sum("amount").cast("double").alias("liabilities"), F.lit(True).alias("in_loans")
+    return df.select(
+        *KEY,
+        F.lit(kind).alias("kind"),
+        typed(name, "string").alias("name"),
+        typed(cls, "string").alias("account_class"),
+        typed(amount, "decimal(18,8)").alias("amount"),
+        typed(value, "double").alias("value"),
     )
 
 
+def _stacked(ledger, prices, bank_balances, values, loan_balances, cfg: ReportConfig) -> DataFrame:
+    """Every row-level input of the history in one shape, tagged with its kind."""
+    parts = [
+        _shape(bank_balances, "bank", amount=F.col("amount")),
+        _shape(_priced_trades(ledger, prices, cfg), "trade", value=F.col("worth")),
+        _shape(values, "value", value=F.col("market_value"), name=F.col("name"), cls=F.col("account_class")),
+    ]
+    if loan_balances is not None:
+        parts.append(_shape(loan_balances, "loan", amount=F.col("amount")))
+        if cfg.interest_type is not None:
+            interest = ledger.filter((F.col("txn_type") == cfg.interest_type) & F.col("date").isNotNull())
+            parts.append(_shape(interest, "interest", amount=qty_or_zero("qty")))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked
+
+
 def report_frame(
     ledger: DataFrame,
     prices: DataFrame,
@@ -87,57 +110,51 @@ def report_frame(
 ) -> DataFrame:
     """All daily series of each portfolio merged on one set of dates.
 
-    Carries, per (portfolio, date): the forward-filled timeline columns
+    Bank rows, priced trades, market values, loan balances and interest entries
+    are stacked and reduced by one aggregate per (portfolio, date), partially on
+    each partition before the shuffle. Carries the forward-filled timeline columns
     (``cash_accounts``, ``contributions``, ``owed_cash``, null off the timeline),
     the class values, the day's liabilities and interest, the savings target, the
     portfolio's parameters and the flags ``in_timeline`` and ``in_values``.
     With ``loan_balances=None`` liabilities and interest are left out.
     """
-    series = [
-        cash_totals(bank_balances).select(*KEY, F.col("cash_accounts").alias("cash_day"), F.lit(True).alias("in_a")),
-        daily_contributions(ledger, prices, cfg).select(*KEY, "contributed", F.lit(True).alias("in_a")),
-        daily_values(values, cfg).select(
-            *KEY,
-            "index_value",
-            "speculative_value",
-            "leveraged_value",
-            "owed_cash",
-            "has_cash",
-            F.lit(True).alias("in_values"),
-        ),
+    kind = F.col("kind")
+
+    def total(of: str, col: str, cond=None):
+        return F.sum(F.when((kind == of) if cond is None else ((kind == of) & cond), F.col(col)))
+
+    def seen(of: str, cond=None):
+        return F.bool_or((kind == of) if cond is None else ((kind == of) & cond))
+
+    is_cash = F.col("name") == cfg.cash_name
+    daily = [
+        seen("bank").alias("has_bank"),
+        total("bank", "amount").alias("bank_sum"),
+        seen("trade").alias("has_trade"),
+        total("trade", "value").alias("contributed"),
+        seen("value").alias("in_values"),
+        total("value", "value", F.col("account_class") == cfg.index_class).alias("index_value"),
+        total("value", "value", F.col("account_class") == cfg.speculative_class).alias("speculative_value"),
+        total("value", "value", F.col("account_class") == cfg.leveraged_class).alias("leveraged_value"),
+        total("value", "value", is_cash).alias("owed_cash"),
+        seen("value", is_cash).alias("has_cash"),
     ]
-    if loan_balances is not None:
-        series.append(_daily_liabilities(loan_balances))
-        if cfg.interest_type is not None:
-            series.append(_daily_interest(ledger, cfg))
-    stacked = series[0]
-    for part in series[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-
-    present = {
-        "cash_day": "double",
-        "contributed": "double",
-        "index_value": "double",
-        "speculative_value": "double",
-        "leveraged_value": "double",
-        "owed_cash": "double",
-        "has_cash": "boolean",
-        "in_a": "boolean",
-        "in_values": "boolean",
-    }
-    if loan_balances is not None:
-        present.update({"liabilities": "double", "in_loans": "boolean"})
-        if cfg.interest_type is not None:
-            present["interest_day"] = "decimal(38,8)"
+    with_loans = loan_balances is not None
+    with_interest = with_loans and cfg.interest_type is not None
+    if with_loans:
+        daily.append(total("loan", "amount").cast("double").alias("liabilities"))
+    if with_interest:
+        daily.append((-total("interest", "amount")).alias("interest_day"))
     merged = (
-        stacked.repartition("portfolio_id")
+        _stacked(ledger, prices, bank_balances, values, loan_balances, cfg)
         .groupBy(*KEY)
-        .agg(*[F.max(F.col(c).cast(t)).alias(c) for c, t in present.items()])
+        .agg(*daily)
         .join(config.select(*CONFIG_COLUMNS), "portfolio_id", "left")
     )
 
-    in_a = F.coalesce("in_a", F.lit(False))
-    in_timeline = in_a | F.coalesce("has_cash", F.lit(False))
+    in_a = F.col("has_bank") | F.col("has_trade")
+    in_timeline = in_a | F.col("has_cash")
+    cash_day = F.when(F.col("has_bank"), F.coalesce(F.col("bank_sum"), F.lit(0)).cast("double"))
     first_saving = F.min(F.when(in_timeline, F.col("date"))).over(Window.partitionBy("portfolio_id"))
     target_days = F.datediff("date", first_saving)
     run = _running()
@@ -146,9 +163,9 @@ def report_frame(
         "index_value",
         "speculative_value",
         "leveraged_value",
-        *(["liabilities", "in_loans"] if loan_balances is not None else []),
-        *(["interest_day"] if "interest_day" in present else []),
-        F.when(in_a, F.coalesce(F.last("cash_day", ignorenulls=True).over(run), F.lit(0.0))).alias("cash_accounts"),
+        *(["liabilities"] if with_loans else []),
+        *(["interest_day"] if with_interest else []),
+        F.when(in_a, F.coalesce(F.last(cash_day, ignorenulls=True).over(run), F.lit(0.0))).alias("cash_accounts"),
         F.when(in_a, F.coalesce(F.sum("contributed").over(run), F.lit(0.0))).alias("contributions"),
         "owed_cash",
         F.when(
@@ -156,7 +173,7 @@ def report_frame(
             F.col("monthly_savings_target").cast("double") * target_days * F.lit(12.0) / F.lit(float(cfg.days_per_year)),
         ).alias("savings_target"),
         in_timeline.alias("in_timeline"),
-        F.coalesce("in_values", F.lit(False)).alias("in_values"),
+        F.col("in_values"),
         *CONFIG_COLUMNS[1:],
     )
 

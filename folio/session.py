@@ -66,9 +66,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Meant for reduced intermediate tables that several branches of one report
-    read: they are computed once instead of once per branch (each recompute would
-    scan the raw ledger again), and a lost executor re-reads the saved blocks
-    instead of recomputing them. The partitioning of ``df`` is kept.
+    read: they are computed and written in one job instead of once per branch
+    (each recompute would scan the raw ledger again), and a lost executor re-reads
+    the saved blocks instead of recomputing them. The partitioning of ``df`` is
+    kept, so a later window on the same keys needs no new shuffle.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
