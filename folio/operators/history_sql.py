@@ -43,7 +43,7 @@ cal AS (
   FROM cfg WHERE calendar_start IS NOT NULL AND calendar_start <= (SELECT l FROM latest)
   UNION
   SELECT r.portfolio_id, r.date FROM rp r JOIN cfg c USING (portfolio_id)
-  WHERE r.date < c.calendar_start OR r.date > (SELECT l FROM latest)
+  WHERE r.date < c.calendar_start OR r.date > (SELECT l FROM latest) OR (SELECT l FROM latest) IS NULL
 ),
 holdings AS (
   SELECT portfolio_id, name, account_class, unit_type, min(date) AS first_date FROM rp GROUP BY ALL

@@ -101,12 +101,15 @@ CONFIG_COLUMNS = [
 
 
 def _outside_entry_days(positions: DataFrame, config: DataFrame, latest) -> DataFrame:
-    """Entry days of each portfolio outside ``[calendar_start, L]``; usually very few."""
+    """Entry days of each portfolio outside ``[calendar_start, L]``; usually very few.
+
+    Without any price date (L null) the range is empty, so every entry day is outside.
+    """
     return (
         positions.select("portfolio_id", "date")
         .distinct()
         .join(config.select("portfolio_id", "calendar_start"), "portfolio_id")
-        .filter((F.col("date") < F.col("calendar_start")) | (F.col("date") > latest))
+        .filter((F.col("date") < F.col("calendar_start")) | (F.col("date") > latest) | latest.isNull())
         .select("portfolio_id", "date", F.lit(True).alias("is_entry_day"))
     )
 
@@ -153,10 +156,13 @@ def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame) -
     last = F.coalesce(F.date_sub("next_date", 1), F.greatest(latest, F.col("last_entry")))
     start, cal = F.col("date"), F.col("calendar_start")
     inside = iv.select(
-        *HOLDING, "qty_cum", F.explode(_days(F.greatest(start, cal), F.least(last, latest))).alias("day")
+        *HOLDING,
+        "qty_cum",
+        F.explode(_days(F.greatest(start, cal), F.when(latest.isNotNull(), F.least(last, latest)))).alias("day"),
     )
-    outside_days = F.concat(
-        _days(start, F.least(last, F.date_sub(cal, 1))), _days(F.greatest(start, F.date_add(latest, 1)), last)
+    # Without any price date the calendar range is empty and every day is outside it.
+    outside_days = F.when(latest.isNull(), _days(start, last)).otherwise(
+        F.concat(_days(start, F.least(last, F.date_sub(cal, 1))), _days(F.greatest(start, F.date_add(latest, 1)), last))
     )
     outside = _on_entry_days(
         iv.select(*HOLDING, "qty_cum", F.explode(outside_days).alias("day")), positions, config, latest, "day"

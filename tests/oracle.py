@@ -17,6 +17,8 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for name in schemas.TABLES:
         path = os.path.join(root, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     con.close()
