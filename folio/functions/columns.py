@@ -62,6 +62,3 @@ def latest_date(prices: DataFrame) -> Column:
     """The greatest price date, as a scalar subquery evaluated once per query."""
     return prices.select(F.max("date")).scalar()
 
-
-def holding_keys() -> list[str]:
-    return ["portfolio_id", "name", "account_class", "unit_type"]

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.config import DEFAULT, ReportConfig
 from folio.functions.columns import growth_curve, qty_or_zero, safe_divide, times
@@ -277,6 +278,15 @@ HISTORY_COLUMNS = [
 ]
 
 
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField("portfolio_id", T.LongType()), T.StructField("date", T.DateType())]
+    + [
+        T.StructField(c, T.LongType() if c == "interest_paid" else T.DoubleType())
+        for c in HISTORY_COLUMNS[2:]
+    ]
+)
+
+
 def net_worth(rows: DataFrame) -> DataFrame:
     """The net worth and its zero-filled parts per report date."""
     return rows.select(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT, ReportConfig
-from folio.functions.columns import is_not, latest_date, sum_qty, times
+from folio.functions.columns import growth_curve, is_not, latest_date, sum_qty, times
 from folio.schemas import SUM_MONEY
 
 HOLDING = ["portfolio_id", "name", "account_class", "unit_type"]
@@ -160,9 +160,13 @@ def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame) -
         "qty_cum",
         F.explode(_days(F.greatest(start, cal), F.when(latest.isNotNull(), F.least(last, latest)))).alias("day"),
     )
-    # Without any price date the calendar range is empty and every day is outside it.
+    # Days before the calendar start, then days after both L and the calendar start:
+    # two disjoint ranges. Without any price date every day of the interval is outside.
     outside_days = F.when(latest.isNull(), _days(start, last)).otherwise(
-        F.concat(_days(start, F.least(last, F.date_sub(cal, 1))), _days(F.greatest(start, F.date_add(latest, 1)), last))
+        F.concat(
+            _days(start, F.least(last, F.date_sub(cal, 1))),
+            _days(F.greatest(start, cal, F.date_add(latest, 1)), last),
+        )
     )
     outside = _on_entry_days(
         iv.select(*HOLDING, "qty_cum", F.explode(outside_days).alias("day")), positions, config, latest, "day"
@@ -262,8 +266,6 @@ def owed_cash(values: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
 
 def compound_benchmarks(by_class: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Compound growth curves on a fixed principal from the first valuation date."""
-    from folio.functions.columns import growth_curve
-
     first = F.min("date").over(Window.partitionBy("portfolio_id"))
     days = F.datediff("date", first)
     high, low = cfg.benchmark_rates

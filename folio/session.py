@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +81,3 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
 
-
-def fresh_job_dir(spark: SparkSession, *parts: str) -> str:
-    """Like :func:`job_dir` but with a unique last component, for one run's outputs."""
-    return job_dir(spark, *parts, uuid.uuid4().hex[:12])

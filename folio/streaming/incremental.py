@@ -26,6 +26,7 @@ from folio import schemas
 from folio.config import DEFAULT, ReportConfig
 from folio.functions.columns import is_not, sum_qty
 from folio.operators import pricing as Q
+from folio.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA
 from folio.sinks.versioned import read_current, version_label, write_version
 from folio.sources import feeds
 from folio.sources.tables import Tables
@@ -220,7 +221,4 @@ def run_history_refresh(
         .start()
     )
     _run(query)
-    from folio.operators.history import HISTORY_COLUMNS
-
-    schema = history_of(Tables(**{n: spark.createDataFrame([], schemas.TABLES[n]) for n in schemas.TABLES})).schema
-    return read_current(spark, out_dir, schema, bucketed=True).select(*HISTORY_COLUMNS)
+    return read_current(spark, out_dir, HISTORY_SCHEMA, bucketed=True).select(*HISTORY_COLUMNS)
