@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,34 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_packages(spark: SparkSession, *packages) -> None:
+    """Make Python packages importable by the executors' Python workers.
+
+    Zips each package's folder once per Spark application and adds it with
+    ``addPyFile``, which copies it to every executor. Needed only by the steps
+    that run Python on executors; a cluster with the package installed is not
+    affected.
+    """
+    app = spark.sparkContext.applicationId
+    for package in packages:
+        key = (app, package.__name__)
+        if key in _SHIPPED:
+            continue
+        folder = os.path.dirname(os.path.abspath(package.__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="folio-ship-"), f"{package.__name__}.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for base, _dirs, files in os.walk(folder):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(base, name)
+                        z.write(full, os.path.relpath(full, os.path.dirname(folder)))
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(key)
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, named by ``parts``; created for local paths."""
     path = "/".join([shared_dir(spark), *parts])

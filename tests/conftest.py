@@ -3,12 +3,19 @@ import os
 from decimal import Decimal
 
 import pytest
+from hypothesis import settings
 
 from folio import schemas
 from folio.session import build_session
 from folio.sources.tables import Tables
 
 
+# Randomized tests run 8 examples; HYPOTHESIS_PROFILE=deep runs 40.
+settings.register_profile("quick", max_examples=8)
+settings.register_profile("deep", max_examples=40)
+settings.load_profile(os.environ.get("HYPOTHESIS_PROFILE", "quick"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)

@@ -54,7 +54,7 @@ QUERIES = {
 }
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@settings(deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(
     ledger=st.lists(ledger_row, min_size=1, max_size=40).map(lambda rows: rows + rows[:3]),
     prices=st.lists(price_row, min_size=1, max_size=40),
