@@ -40,8 +40,9 @@ def history_inputs(t: Tables, cfg: ReportConfig = DEFAULT, with_loans: bool = Tr
 
     Prices, positions and the portfolio parameters are read by several branches of
     each report, so they are materialized once per run (see
-    :func:`folio.session.materialize`). Without loans (the notebook's report) interest entries stay in the positions,
-    where they become cash holdings, and no liabilities are read.
+    :func:`folio.session.materialize`). Without loans (the loan-free report) interest
+    entries stay in the positions, where they become cash holdings, and no
+    liabilities are read.
     """
     prices = materialize(_dedup(t.asset_values))
     position_cfg = cfg if with_loans else dataclasses.replace(cfg, interest_type=None)
