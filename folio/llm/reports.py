@@ -17,6 +17,7 @@ from folio.llm.personal_data import personal_data
 from folio.llm.quality_classifier import CompressionClassifier, fit_classifier, quality_scores
 from folio.llm.quality_rules import quality_rules
 from folio.llm.repeated_passages import without_repeats
+from folio.llm.repeated_strings import without_repeated_strings
 from folio.llm.secret_scans import BASE_KINDS as SECRETS
 from folio.llm.secret_scans import secret_scan
 from folio.llm.simhash import simhash_groups
@@ -89,6 +90,13 @@ def main_text_report(spark: SparkSession, root: str) -> DataFrame:
     return extracted_pages(read(spark, root, "pages"))
 
 
+def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is strings of 200 bytes that occur elsewhere, and a digest of the rest."""
+    return without_repeated_strings(read(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the basic kinds, and all spans."""
     spans = F.col("spans")
