@@ -82,14 +82,14 @@ def measured(docs: DataFrame) -> DataFrame:
 def order_rules(docs: DataFrame, rules=RULES, sample_rows: int = 1000, repeats: int = 2) -> list[Rule]:
     """``rules`` in the order that rejects most documents per second of work.
 
-    Both figures come from at most ``sample_rows`` random rows of ``docs``. A rule's
-    rejections count only documents that the rules before it let through. Without rows
-    the given order stays.
+    Both figures come from at most ``sample_rows`` random rows of ``docs``, which alone are
+    measured for it. A rule's rejections count only documents that the rules before it let
+    through. Without rows the given order stays.
     """
     total = docs.count()
     if not total:
         return list(rules)
-    sample = materialize(docs.sample(min(1.0, 2 * sample_rows / total), seed=7).limit(sample_rows))
+    sample = materialize(measured(materialize(docs.sample(min(1.0, 2 * sample_rows / total), seed=7).limit(sample_rows))))
 
     def seconds(condition: str) -> float:
         started = time.perf_counter()
@@ -123,5 +123,5 @@ def quality_rules(docs: DataFrame, rules=RULES, sample_rows: int = 1000) -> Data
     Other columns of ``docs`` are left out. A null or empty text has no words and is
     rejected; an empty table gives an empty result; repeated rows are judged alike.
     """
-    counted = measured(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    return judged(counted, order_rules(counted, rules, sample_rows)).drop("text")
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return judged(measured(own), order_rules(own, rules, sample_rows)).drop("text")

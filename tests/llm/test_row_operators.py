@@ -38,7 +38,7 @@ def test_rule_counts_equal_a_plain_reading(spark):
 
 def test_rule_order_changes_no_verdict(odd_docs):
     docs = measured(odd_docs.select("doc_id", "text"))
-    ordered = order_rules(docs, sample_rows=10)
+    ordered = order_rules(odd_docs.select("doc_id", "text"), sample_rows=10)
     assert sorted(r.name for r in ordered) == sorted(r.name for r in RULES)
     kept = [sorted((r.doc_id, r.kept) for r in judged(docs, rules).collect()) for rules in (ordered, ordered[::-1])]
     assert kept[0] == kept[1]
