@@ -171,7 +171,7 @@ def simhash_groups(
         })
 
     links = distinct.select("print").mapInArrow(deal, "shard int, print long").groupBy("shard").applyInArrow(link, "a long, b long")
-    groups = connected_components(links)
+    groups = connected_components(materialize(links))
     rooted = distinct.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("root", "print").alias("root")
     )
