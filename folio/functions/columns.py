@@ -41,9 +41,14 @@ def times(a: str | Column, b: str | Column) -> Column:
     return as_double(a) * as_double(b)
 
 
+# A decimal number; casts alone would also take suffixes such as the d of "2d".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def to_number(col: Column) -> Column:
     """Text or JSON number to double; anything non-numeric, NaN or infinite is null."""
-    value = col.try_cast("double")
+    text = col.cast("string")
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
@@ -62,3 +67,7 @@ def latest_date(prices: DataFrame) -> Column:
     """The greatest price date, as a scalar subquery evaluated once per query."""
     return prices.select(F.max("date")).scalar()
 
+
+def utc_day(moment: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.to_utc_timestamp(F.col(moment) if isinstance(moment, str) else moment, F.current_timezone()).cast("date")

@@ -78,10 +78,10 @@ def portfolio_config(
             F.coalesce("host_account", F.lit(cfg.host_account)).alias("host_account"),
             "loan_principal",
             "loan_start",
-            F.coalesce("savings_offset", F.lit(cfg.savings_offset)).cast("decimal(18,8)").alias("savings_offset"),
-            F.coalesce("monthly_savings_target", F.lit(cfg.monthly_savings_target))
-            .cast("decimal(18,8)")
-            .alias("monthly_savings_target"),
+            F.coalesce("savings_offset", F.lit(cfg.savings_offset).cast("decimal(18,8)")).alias("savings_offset"),
+            F.coalesce("monthly_savings_target", F.lit(cfg.monthly_savings_target).cast("decimal(18,8)")).alias(
+                "monthly_savings_target"
+            ),
             F.coalesce("calendar_start", "first_entry").alias("calendar_start"),
             "first_entry",
             "last_entry",

@@ -1,8 +1,8 @@
 """Jobs: each reads the tables under a root folder and returns one report.
 
 Every function here takes ``(spark, root)``, where ``root`` holds the input tables
-as ``<name>.parquet``, and returns a lazy DataFrame (report writers also write
-their files first). Jobs only compose the operators; the work is in
+as ``<name>.parquet``, and returns a DataFrame. History jobs save their shared
+intermediates when called; report writers also write their files first. Jobs only compose the operators; the work is in
 :mod:`folio.operators` and :mod:`folio.sources`.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT, ReportConfig
+from folio.functions.columns import utc_day
 from folio.operators import history as H
 from folio.operators import positions as P
 from folio.operators import pricing as Q
@@ -285,7 +286,7 @@ def _best(t: Tables) -> DataFrame:
 
 def default_as_of(feed_responses: DataFrame):
     """The run date of a refresh: the UTC calendar day of the newest landed response."""
-    return feed_responses.select(F.max("fetched_at").cast("date")).scalar()
+    return feed_responses.select(utc_day(F.max("fetched_at"))).scalar()
 
 
 def tracked_symbols(spark: SparkSession, root: str) -> DataFrame:
@@ -361,3 +362,9 @@ def equity_close_history(spark: SparkSession, root: str) -> DataFrame:
 
 def fx_rate_history(spark: SparkSession, root: str) -> DataFrame:
     return Q.fx_rate_history(load_tables(spark, root).feed_responses)
+
+
+def ledger_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries that reports misfile only for letter case or stray white space, with the intended labels."""
+    t = load_tables(spark, root)
+    return quality.ledger_corrections(t.ledger, t.asset_info)

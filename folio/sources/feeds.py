@@ -1,17 +1,15 @@
 """Landed price-service responses: validation and parsing.
 
-Each response row holds the raw body of one request. A body is first read as a
-JSON object whose values are kept as raw JSON text; that tells a missing body from
-malformed JSON and from a well-formed answer without the feed's data key (a
-rate-limit note, an error message). Only the feed's own data value is then parsed
-with a typed schema, so one odd element type never hides the rest of the response.
+Each response row holds the raw body of one request. A missing body, malformed JSON and a
+well-formed answer without the feed's data (a rate-limit note, an error message) are told
+apart first. The data is then read one level at a time: its days or elements are taken as
+raw JSON text, and each is typed by itself, so an odd value costs only itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from folio.functions.columns import to_number
 
@@ -21,57 +19,44 @@ EQUITY_SERIES = "Time Series (Daily)"
 LISTING_DATA = "data"
 CLOSE_FIELD = "4. close"
 
-# Which key each feed must carry, and whether it holds an object or an array.
+# Which key each feed must carry, and its kind; days and elements stay raw JSON text.
 DATA_KEYS = {
-    "fx": (FX_SERIES, "{"),
-    "foreign": (EQUITY_SERIES, "{"),
-    "local": (LISTING_DATA, "["),
-    "crypto": (LISTING_DATA, "["),
+    "fx": (FX_SERIES, "map<string,string>"),
+    "foreign": (EQUITY_SERIES, "map<string,string>"),
+    "local": (LISTING_DATA, "array<string>"),
+    "crypto": (LISTING_DATA, "array<string>"),
 }
+STRICT = {"allowSingleQuotes": "false"}
 
-_DAILY_BARS = T.MapType(T.StringType(), T.StructType([T.StructField(CLOSE_FIELD, T.StringType())]))
-_LOCAL_ROWS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("code", T.StringType()),
-            T.StructField("close_date", T.StringType()),
-            T.StructField("close_price", T.StringType()),
-        ]
-    )
-)
-_CRYPTO_ROWS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("symbol", T.StringType()),
-            T.StructField(
-                "quote",
-                T.MapType(T.StringType(), T.StructType([T.StructField("price", T.StringType())])),
-            ),
-        ]
-    )
-)
+
+def _parsed(kind: str) -> Column:
+    """The body as one JSON object of type ``kind``; null if it is anything else.
+
+    Read as the only element of an array, so that text behind the object counts as malformed.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{kind}>", STRICT)
+    return F.when(F.size(whole) == 1, whole[0])
 
 
-def _envelope() -> Column:
-    return F.from_json(F.col("body"), T.MapType(T.StringType(), T.StringType()))
+def _data(feed: str) -> Column:
+    """The feed's days or elements, or null when its data is absent or of the wrong kind."""
+    key, kind = DATA_KEYS[feed]
+    return F.when(_parsed("map<string,string>").isNotNull(), _parsed(f"struct<`{key}`: {kind}>")[key])
 
 
-def _data_text(feed: str) -> Column:
-    """Raw text of the feed's data value, or null when it is absent or of the wrong kind."""
-    key, opener = DATA_KEYS[feed]
-    raw = _envelope()[key]
-    return F.when(F.ltrim(raw).startswith(opener), raw)
+def _typed(raw: Column, fields: str) -> Column:
+    """An element's fields as text; all null for an element that is no object."""
+    return F.from_json(raw, fields, STRICT)
 
 
 def with_reason(feed_responses: DataFrame) -> DataFrame:
     """Adds ``reason``: null for a usable response, else why it cannot yield quotes."""
-    envelope = _envelope()
     has_data = F.lit(False)
-    for feed, (key, opener) in DATA_KEYS.items():
-        has_data = has_data | ((F.col("feed") == feed) & F.coalesce(F.ltrim(envelope[key]).startswith(opener), F.lit(False)))
+    for feed in DATA_KEYS:
+        has_data = has_data | ((F.col("feed") == feed) & _data(feed).isNotNull())
     reason = (
-        F.when(F.col("body").isNull() | (F.trim("body") == ""), F.lit("missing"))
-        .when(envelope.isNull(), F.lit("malformed"))
+        F.when(F.col("body").isNull() | ~F.col("body").rlike(r"\S"), F.lit("missing"))
+        .when(_parsed("map<string,string>").isNull(), F.lit("malformed"))
         .when(~has_data, F.lit("unexpected"))
     )
     return feed_responses.withColumn("reason", reason)
@@ -85,15 +70,14 @@ def rejected_payloads(feed_responses: DataFrame) -> DataFrame:
 
 
 def _daily_series(feed_responses: DataFrame, feed: str) -> DataFrame:
-    bars = F.from_json(_data_text(feed), _DAILY_BARS)
     return (
         feed_responses.filter(F.col("feed") == feed)
-        .select("symbol", "fetched_at", F.explode(bars).alias("day", "bar"))
+        .select("symbol", "fetched_at", F.explode(_data(feed)).alias("day", "bar"))
         .select(
             "symbol",
             "fetched_at",
             F.try_to_date("day", "yyyy-MM-dd").alias("date"),
-            to_number(F.col("bar").getField(CLOSE_FIELD)).alias("close"),
+            to_number(_typed(F.col("bar"), f"`{CLOSE_FIELD}` string")[CLOSE_FIELD]).alias("close"),
         )
         .filter(F.col("date").isNotNull())
     )
@@ -115,10 +99,10 @@ def parse_exchange_prices(feed_responses: DataFrame) -> DataFrame:
     The date is the first ten characters of ``close_date`` as written; converting
     the timestamp to UTC would move it back a day.
     """
-    rows = F.from_json(_data_text("local"), _LOCAL_ROWS)
     return (
         feed_responses.filter(F.col("feed") == "local")
-        .select("symbol", "fetched_at", F.explode(rows).alias("e"))
+        .select("symbol", "fetched_at", F.explode(_data("local")).alias("e"))
+        .select("symbol", "fetched_at", _typed(F.col("e"), "code string, close_date string, close_price string").alias("e"))
         .select(
             "symbol",
             "fetched_at",
@@ -131,13 +115,13 @@ def parse_exchange_prices(feed_responses: DataFrame) -> DataFrame:
 
 def parse_crypto_listings(feed_responses: DataFrame, currency: str = "AUD") -> DataFrame:
     """One row per listed coin of each crypto listing, with its price in ``currency``."""
-    rows = F.from_json(_data_text("crypto"), _CRYPTO_ROWS)
     return (
         feed_responses.filter(F.col("feed") == "crypto")
-        .select("fetched_at", F.explode(rows).alias("e"))
+        .select("fetched_at", F.explode(_data("crypto")).alias("e"))
+        .select("fetched_at", _typed(F.col("e"), "symbol string, quote string").alias("e"))
         .select(
             "fetched_at",
             F.col("e.symbol").alias("symbol"),
-            to_number(F.col("e.quote")[currency]["price"]).alias("price"),
+            to_number(_typed(_typed(F.col("e.quote"), "map<string,string>")[currency], "price string")["price"]).alias("price"),
         )
     )

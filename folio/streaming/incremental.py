@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from folio import schemas
 from folio.config import DEFAULT, ReportConfig
-from folio.functions.columns import is_not, sum_qty
+from folio.functions.columns import is_not, sum_qty, utc_day
 from folio.operators import pricing as Q
 from folio.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA
+from folio.session import materialize
 from folio.sinks.versioned import read_current, version_label, write_version
 from folio.sources import feeds
 from folio.sources.tables import Tables
@@ -141,9 +142,9 @@ def run_price_board(
     state = Q.latest_quotes(Q.quote_candidates(responses, cfg).unionByName(fetches))
 
     def publish(best: DataFrame, batch_id: int) -> None:
-        when = as_of
+        best, when = materialize(best), as_of
         if when is None:
-            when = best.filter(F.col("kind") == "fetch").select(F.col("best.fetched_at").cast("date")).scalar()
+            when = best.filter(F.col("kind") == "fetch").select(utc_day("best.fetched_at")).scalar()
         write_version(Q.price_board(best, asset_info, when, cfg), f"{out_dir}/board", version_label(batch_id))
 
     board = (
@@ -201,7 +202,7 @@ def run_history_refresh(
     signals = signals.unionByName(prices)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.when(F.col("all"), F.lit(-1)).otherwise(_bucket(buckets)).alias("bucket")).distinct()
+        changed = materialize(batch.select(F.when(F.col("all"), F.lit(-1)).otherwise(_bucket(buckets)).alias("bucket")).distinct())
         if changed.isEmpty():
             return
         every = changed.filter(F.col("bucket") == -1).count() > 0
@@ -212,7 +213,12 @@ def run_history_refresh(
                     F.broadcast(changed), "bucket", "left_semi"
                 ).drop("bucket")
         history = history_of(Tables(**static), cfg).withColumn("bucket", _bucket(buckets))
-        write_version(history, out_dir, version_label(batch_id), bucket_col="bucket")
+        # A row without a portfolio marks each recomputed bucket, also one that is now empty.
+        done = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+        if not every:
+            done = done.join(F.broadcast(changed), "bucket", "left_semi")
+        marked = history.unionByName(done, allowMissingColumns=True).repartition("bucket")
+        write_version(marked, out_dir, version_label(batch_id), bucket_col="bucket")
 
     query = (
         signals.writeStream.foreachBatch(refresh)
@@ -221,4 +227,4 @@ def run_history_refresh(
         .start()
     )
     _run(query)
-    return read_current(spark, out_dir, HISTORY_SCHEMA, bucketed=True).select(*HISTORY_COLUMNS)
+    return read_current(spark, out_dir, HISTORY_SCHEMA, bucketed=True).where("portfolio_id IS NOT NULL").select(*HISTORY_COLUMNS)
