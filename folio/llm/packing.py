@@ -28,7 +28,11 @@ from folio.llm.tables import saved, texts, with_python
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Python splits words at these control characters, the tokenizer does not.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
-WORD = re.compile(r"([A-Za-z]+)([.,;:!?]?)")
+# Latin letters whose lower case is one letter, and ASCII marks other than apostrophes behind them.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 CACHED_WORDS = 1_000_000
 
 
@@ -43,28 +47,35 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
+        self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def __missing__(self, word: str) -> bytes:
         plain = WORD.fullmatch(word)
-        if plain and plain[2]:  # a word and its punctuation are tokenised apart
-            ids = self[plain[1]] + self[plain[2]]
-        elif plain and not word.islower():
-            ids = self[word.lower()]
-        elif plain:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        if plain:  # letters and the marks behind them are tokenised apart
+            ids = b"".join([self._part(part) for part in (plain[1].lower(), plain[2]) if part])
         else:
             ids = self.whole(word)
         self[word] = ids
         return ids
 
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            spelt = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = self.parts[part] = b"".join([self.written[t.id] for t in self.model.tokenize(spelt)])
+        return ids
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
         if NOT_SPACE.search(text):
             return self.whole(text)
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        for known in (self, self.parts):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
 
