@@ -7,9 +7,11 @@ before and the bytes behind; each range's runs are merged by a loser tree that k
 every contender what it shares with the last winner, so that no shared byte is compared
 again. Two neighbours that share the whole length are a repeat.
 
-Only strings that can repeat are sorted. Every string is assigned the substring of
-``SEED`` bytes with the least hash in it; equal strings have the same one, so strings whose
-substring occurs once in the corpus are left out.
+Only strings that the sort has to decide on are sorted. Every string is assigned its seed,
+the substring of ``SEED`` bytes with the least hash in it; equal strings have equal seeds.
+Consecutive strings with one seed form a zone. A zone whose seed occurs once holds no
+repeat, and one whose whole text occurs twice holds nothing else. The strings of the others
+are sorted with those of one zone for every different text around the same seed.
 """
 
 from __future__ import annotations
@@ -24,28 +26,42 @@ from pyspark.sql import functions as F
 from folio.llm.tables import saved, texts, with_python
 
 SEED = 64
-RUN_STRINGS = 200_000
+RUN_STRINGS = 50_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+PLACE_BITS = 24
 HEAD = 16  # bytes of a suffix that decide its range
 
 
-def seeded_strings(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts that share a seed: first start, last start, hash of the seed."""
+def zones(data: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """First and last string start of every zone, and the hashes of its seed and of its whole text."""
     count = len(data) - length + 1
     if count < 1:
-        return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "i8")
+        return (np.zeros(0, "i8"),) * 4
+    n = len(data)
     with np.errstate(over="ignore"):
-        n = len(data)
         powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, BASE))), dtype="u8")
-        back = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, INVERSE))), dtype="u8")
+        back = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n, INVERSE))), dtype="u8")
         sums = np.concatenate(([np.uint64(0)], np.cumsum((np.frombuffer(data, "u1").astype("u8") + np.uint64(1)) * powers, dtype="u8")))
         seeds = (sums[SEED:] - sums[:-SEED]) * back[: n - SEED + 1]
-        mixed = (seeds ^ (seeds >> np.uint64(29))) * BASE
-    width = length - SEED + 1
-    best = np.lib.stride_tricks.sliding_window_view(mixed, width).argmin(axis=1) + np.arange(count)
-    first = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
-    return first, np.concatenate((first[1:], [count])) - 1, seeds[best[first]].view("i8")
+        best = least(((seeds ^ (seeds >> np.uint64(29))) * BASE) >> np.uint64(PLACE_BITS), length - SEED + 1)
+        first = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
+        last = np.concatenate((first[1:], [count])) - 1
+        whole = (sums[last + length] - sums[first]) * back[first] + (last - first).astype("u8")
+    return first, last, seeds[best[first]].view("i8"), whole.view("i8")
+
+
+def least(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the least value, the first of equals, in every window of ``width`` values."""
+    count = len(values) - width + 1
+    if len(values) >= 1 << PLACE_BITS:
+        return np.lib.stride_tricks.sliding_window_view(values, width).argmin(axis=1) + np.arange(count)
+    # With their places behind them, values can't tie. A window is the end of one block and the start of the next.
+    placed = (values << np.uint64(PLACE_BITS)) | np.arange(len(values), dtype="u8")
+    blocks = np.concatenate((placed, np.full(-len(values) % width, ~np.uint64(0)))).reshape(-1, width)
+    ends = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    starts = np.minimum.accumulate(blocks, axis=1).ravel()
+    return (np.minimum(ends[:count], starts[width - 1 : width - 1 + count]) & np.uint64((1 << PLACE_BITS) - 1)).astype("i8")
 
 
 def shared(a: bytes, b: bytes, known: int) -> int:
@@ -118,9 +134,9 @@ def _sorted_runs(length: int, borders: list[bytes]):
     def make(batches):
         held = []
         for batch in batches:
-            for doc_id, text, zones in zip(batch["doc_id"], batch["text"], batch["zones"]):
+            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["zones"]):
                 data = text.encode()
-                held += [(data[at : at + length], doc_id, at) for z in zones for at in range(z["first"], z["last"] + 1)]
+                held += [(data[at : at + length], doc_id, at) for z in own for at in range(z["first"], z["last"] + 1)]
                 if len(held) >= RUN_STRINGS:
                     yield pd.DataFrame(list(pack(sorted(held))), columns=COLUMNS)
                     held = []
@@ -135,21 +151,24 @@ RUNS = "part int, run string, common array<int>, rest binary, firsts array<int>,
 
 
 def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``doc_id`` and ``starts``, the places of all strings of ``length`` bytes that also start elsewhere."""
+    """``doc_id`` and ``found``, the ranges of starts of all strings of ``length`` bytes that also start elsewhere."""
 
-    def seeded(batches):
+    def zoned(batches):
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                first, last, seed = seeded_strings(text.encode(), length)
-                yield pd.DataFrame({"doc_id": doc_id, "first": first, "last": last, "seed": seed})
-
-    whole = with_python(texts(docs))
-    seeds = saved(whole.mapInPandas(seeded, "doc_id long, first int, last int, seed long"), "seeds")
-    # A seed that several strings of one zone share still needs a second zone, or a zone that repeats itself.
-    often = saved(seeds.groupBy("seed").count().where("count > 1").select("seed"), "repeated-seeds")
-    zones = seeds.join(often, "seed").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("zones"))
-    ready = whole.join(zones, "doc_id")
-    heads = zones.sample(0.2, seed=7).limit(2000).join(whole, "doc_id").select(
+                first, last, seed, whole = zones(text.encode(), length)
+                yield pd.DataFrame({"doc_id": doc_id, "first": first, "last": last, "seed": seed, "whole": whole})
+
+    plain = with_python(texts(docs))
+    every = saved(plain.mapInPandas(zoned, "doc_id long, first int, last int, seed long, whole long"), "zones")
+    kinds = saved(
+        every.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "zone-texts"
+    )
+    copied = every.join(kinds.where("copies > 1").select("seed", "whole"), ["seed", "whole"], "left_semi").select("doc_id", "first", "last")
+    unclear = kinds.join(kinds.groupBy("seed").count().where("count > 1").select("seed"), "seed", "left_semi").select("one.*")
+    sortable = saved(unclear.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("zones")), "zones-to-sort")
+    ready = plain.join(sortable, "doc_id")
+    heads = sortable.sample(0.2, seed=7).limit(2000).join(plain, "doc_id").select(
         F.explode(F.transform("zones", lambda z: F.substring(F.encode("text", "utf-8"), z["first"] + 1, F.lit(HEAD)))).alias("head")
     ).orderBy(F.rand(7)).limit(20_000).collect()
     sample = sorted(bytes(r["head"]) for r in heads)
@@ -172,12 +191,13 @@ def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
     ends = F.expr("transform(firsts, (f, i) -> coalesce(get(firsts, i + 1), size(docs)))")
     chosen = F.expr("filter(transform(firsts, (f, i) -> struct(f AS a, ends[i] AS b, i AS i)), "
                     "x -> x.b - x.a > 1 OR array_contains(coalesce(places, array()), x.i))")
-    return (
+    sorted_out = (
         runs.drop("common", "rest").join(marked, ["part", "run"], "left").withColumn("ends", ends)
         .select("docs", "starts", F.explode_outer(chosen).alias("x")).where("x IS NOT NULL")
-        .select(F.explode(F.expr("transform(sequence(x.a, x.b - 1), i -> struct(docs[i] AS doc_id, starts[i] AS start))")).alias("s"))
-        .select("s.*").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+        .select(F.explode(F.expr("transform(sequence(x.a, x.b - 1), i -> struct(docs[i] AS doc_id, starts[i] AS first, starts[i] AS last))")).alias("s"))
+        .select("s.*")
     )
+    return copied.unionByName(sorted_out).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
 
 
 def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -185,21 +205,21 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Every byte covered by a string of ``length`` bytes that also starts elsewhere, in the
     same document or another, is removed; ``n_spans`` counts the removed stretches. Null and
-    empty texts have no bytes. Rows with one ``doc_id`` count as copies of each other only
-    in part; keep ``doc_id`` unique.
+    empty texts have no bytes. ``doc_id`` must be unique: rows that share one also share what
+    is removed.
     """
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
-        for data, own in zip(map(str.encode, text), starts):
+        for data, own in zip(map(str.encode, text), found):
             change = np.zeros(len(data) + 1, "i8")
             if own is not None:
-                np.add.at(change, own, 1)
-                np.add.at(change, np.asarray(own) + length, -1)
+                np.add.at(change, [r["first"] for r in own], 1)
+                np.add.at(change, [r["last"] + length for r in own], -1)
             gone = np.cumsum(change)[:-1] > 0
             kept = np.frombuffer(data, "u1")[~gone].tobytes()
             rows.append((kept, len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts(docs).join(repeated_starts(docs, length), "doc_id", "left").select("doc_id", cut("text", "starts").alias("c")).select("doc_id", "c.*")
+    return texts(docs).join(repeated_starts(docs, length), "doc_id", "left").select("doc_id", cut("text", "found").alias("c")).select("doc_id", "c.*")
