@@ -33,7 +33,7 @@ WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class WordTokens(dict):
