@@ -10,8 +10,11 @@ again. Two neighbours that share the whole length are a repeat.
 Only strings that the sort has to decide on are sorted. Every string is assigned its seed,
 the substring of ``SEED`` bytes with the least hash in it; equal strings have equal seeds.
 Consecutive strings with one seed form a zone. A zone whose seed occurs once holds no
-repeat, and one whose whole text occurs twice holds nothing else. The strings of the others
-are sorted with those of one zone for every different text around the same seed.
+repeat, and one whose whole text occurs twice holds nothing else. The others are cut into
+cells of ``CELL`` strings at fixed distances from the seed, judged alike: the bytes that all
+strings of a cell share must occur elsewhere, and a cell whose whole text does is repeated.
+What remains are the strings around the ends of repeated passages, one cell for every
+different text. These are sorted.
 """
 
 from __future__ import annotations
@@ -26,29 +29,56 @@ from pyspark.sql import functions as F
 from folio.llm.tables import saved, texts, with_python
 
 SEED = 64
+CELL = 8
 RUN_STRINGS = 50_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 PLACE_BITS = 24
-HEAD = 16  # bytes of a suffix that decide its range
+
+
+class Hashes:
+    """Hashes of any substrings of ``data`` from its running sums; ends are exclusive."""
+
+    def __init__(self, data: bytes):
+        n = len(data)
+        powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(max(n - 1, 0), BASE))), dtype="u8")[:n]
+        self.back = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n, INVERSE))), dtype="u8")
+        self.sums = np.concatenate(([np.uint64(0)], np.cumsum((np.frombuffer(data, "u1").astype("u8") + np.uint64(1)) * powers, dtype="u8")))
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.back[start]
 
 
 def zones(data: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """First and last string start of every zone, and the hashes of its seed and of its whole text."""
+    """First and last string start of every zone, place of its seed, hashes of its seed and of its whole text."""
     count = len(data) - length + 1
     if count < 1:
-        return (np.zeros(0, "i8"),) * 4
-    n = len(data)
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n - 1, BASE))), dtype="u8")
-        back = np.cumprod(np.concatenate(([np.uint64(1)], np.full(n, INVERSE))), dtype="u8")
-        sums = np.concatenate(([np.uint64(0)], np.cumsum((np.frombuffer(data, "u1").astype("u8") + np.uint64(1)) * powers, dtype="u8")))
-        seeds = (sums[SEED:] - sums[:-SEED]) * back[: n - SEED + 1]
-        best = least(((seeds ^ (seeds >> np.uint64(29))) * BASE) >> np.uint64(PLACE_BITS), length - SEED + 1)
-        first = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
-        last = np.concatenate((first[1:], [count])) - 1
-        whole = (sums[last + length] - sums[first]) * back[first] + (last - first).astype("u8")
-    return first, last, seeds[best[first]].view("i8"), whole.view("i8")
+        return (np.zeros(0, "i8"),) * 5
+    hashes = Hashes(data)
+    seeds = (hashes.sums[SEED:] - hashes.sums[:-SEED]) * hashes.back[: len(data) - SEED + 1]
+    best = least(((seeds ^ (seeds >> np.uint64(29))) * BASE) >> np.uint64(PLACE_BITS), length - SEED + 1)
+    first = np.flatnonzero(np.concatenate(([True], best[1:] != best[:-1])))
+    last = np.concatenate((first[1:], [count])) - 1
+    whole = hashes.of(first, last + length) + (last - first).astype("u8")
+    return first, last, best[first], seeds[best[first]].view("i8"), whole.view("i8")
+
+
+def cells(data: bytes, length: int, first: np.ndarray, last: np.ndarray, seed_at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First and last start of every cell of the given zones, hashes of what its strings share and of its whole text.
+
+    Cells may reach beyond their zone, but not beyond the document. Both hashes include the
+    cell's number from the seed, so that no two cells of one number are at the same place.
+    """
+    nearest, furthest = (seed_at - last) // CELL, (seed_at - first) // CELL
+    many = furthest - nearest + 1
+    number = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(nearest, many)
+    end = np.repeat(seed_at, many) - CELL * number
+    start = end - CELL + 1
+    low, high = np.maximum(start, 0), np.minimum(end, len(data) - length)
+    hashes, salt = Hashes(data), number.astype("u8") * INVERSE
+    common = hashes.of(end, start + length) + salt
+    whole = hashes.of(low, high + length) + salt + (high - low).astype("u8")
+    return low, high, common.view("i8"), whole.view("i8")
 
 
 def least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,10 +151,10 @@ def merged(runs: list[tuple[list[int], bytes]], length: int):
 
 
 def _sorted_runs(length: int, borders: list[bytes]):
-    """Turns documents with zones of candidate starts into front-coded runs, one row per run and range."""
+    """Turns documents with cells of candidate starts into front-coded runs, one row per run and range."""
 
     def pack(strings):
-        run, ranges = uuid.uuid4().hex, np.searchsorted(np.array(borders, object), [s[0][:HEAD] for s in strings], "right") if borders else np.zeros(len(strings), int)
+        run, ranges = uuid.uuid4().hex, np.searchsorted(np.array(borders, object), [s[0] for s in strings], "right") if borders else np.zeros(len(strings), int)
         for part in np.unique(ranges):
             own = [s for s, r in zip(strings, ranges) if r == part]
             starts = [i for i, s in enumerate(own) if not i or s[0] != own[i - 1][0]]
@@ -136,7 +166,8 @@ def _sorted_runs(length: int, borders: list[bytes]):
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["zones"]):
                 data = text.encode()
-                held += [(data[at : at + length], doc_id, at) for z in own for at in range(z["first"], z["last"] + 1)]
+                starts = {at for z in own for at in range(z["first"], z["last"] + 1)}  # cells can overlap
+                held += [(data[at : at + length], doc_id, at) for at in starts]
                 if len(held) >= RUN_STRINGS:
                     yield pd.DataFrame(list(pack(sorted(held))), columns=COLUMNS)
                     held = []
@@ -150,26 +181,48 @@ COLUMNS = ["part", "run", "common", "rest", "firsts", "docs", "starts"]
 RUNS = "part int, run string, common array<int>, rest binary, firsts array<int>, docs array<long>, starts array<int>"
 
 
+def _stacked(names: str, doc_ids: pd.Series, found) -> pd.DataFrame:
+    """One table of the arrays found in each document."""
+    found = list(found)
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pd.DataFrame({"doc_id": np.repeat(doc_ids.to_numpy(), [len(f[0]) for f in found])} | dict(zip(names.split(), columns)))
+
+
+def _judged(stretches: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Of stretches of starts with the hashes ``seed`` and ``whole``: those whose whole text occurs twice, and
+    one of every different text around a seed that has several."""
+    twice = stretches.groupBy("seed").count().where("count > 1").select("seed")
+    likely = saved(stretches.join(twice, "seed", "left_semi"), f"likely-{name}")
+    place = F.struct(*[c for c in stretches.columns if c not in ("seed", "whole")])
+    kinds = saved(likely.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("one")), f"kinds-of-{name}")
+    copied = likely.join(kinds.where("copies > 1").select("seed", "whole"), ["seed", "whole"], "left_semi")
+    several = kinds.groupBy("seed").count().where("count > 1").select("seed")
+    return copied.select("doc_id", "first", "last"), kinds.join(several, "seed", "left_semi").select("one.*")
+
+
 def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id`` and ``found``, the ranges of starts of all strings of ``length`` bytes that also start elsewhere."""
 
     def zoned(batches):
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                first, last, seed, whole = zones(text.encode(), length)
-                yield pd.DataFrame({"doc_id": doc_id, "first": first, "last": last, "seed": seed, "whole": whole})
+            yield _stacked("first last seed_at seed whole", batch["doc_id"], (zones(text.encode(), length) for text in batch["text"]))
+
+    def celled(batches):
+        for batch in batches:
+            own = ([np.array([z[k] for z in found], "i8") for k in ("first", "last", "seed_at")] for found in batch["zones"])
+            yield _stacked("first last seed whole", batch["doc_id"], (cells(text.encode(), length, *z) for text, z in zip(batch["text"], own)))
 
     plain = with_python(texts(docs))
-    every = saved(plain.mapInPandas(zoned, "doc_id long, first int, last int, seed long, whole long"), "zones")
-    kinds = saved(
-        every.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "zone-texts"
-    )
-    copied = every.join(kinds.where("copies > 1").select("seed", "whole"), ["seed", "whole"], "left_semi").select("doc_id", "first", "last")
-    unclear = kinds.join(kinds.groupBy("seed").count().where("count > 1").select("seed"), "seed", "left_semi").select("one.*")
-    sortable = saved(unclear.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("zones")), "zones-to-sort")
+    every = saved(plain.mapInPandas(zoned, "doc_id long, first int, last int, seed_at int, seed long, whole long"), "zones")
+    copied, unclear = _judged(every, "zones")
+    to_cut = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "seed_at")).alias("zones"))
+    parts = saved(plain.join(to_cut, "doc_id").mapInPandas(celled, "doc_id long, first int, last int, seed long, whole long"), "cells")
+    copied_cells, unclear = _judged(parts, "cells")
+    copied = copied.unionByName(copied_cells)
+    sortable = saved(unclear.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("zones")), "cells-to-sort")
     ready = plain.join(sortable, "doc_id")
     heads = sortable.sample(0.2, seed=7).limit(2000).join(plain, "doc_id").select(
-        F.explode(F.transform("zones", lambda z: F.substring(F.encode("text", "utf-8"), z["first"] + 1, F.lit(HEAD)))).alias("head")
+        F.explode(F.transform("zones", lambda z: F.substring(F.encode("text", "utf-8"), z["first"] + 1, F.lit(length)))).alias("head")
     ).orderBy(F.rand(7)).limit(20_000).collect()
     sample = sorted(bytes(r["head"]) for r in heads)
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
