@@ -63,22 +63,22 @@ def zones(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return first, last, best[first], seeds[best[first]].view("i8"), whole.view("i8")
 
 
-def cells(data: bytes, length: int, first: np.ndarray, last: np.ndarray, seed_at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First and last start of every cell of the given zones, hashes of what its strings share and of its whole text.
+def cells(data: bytes, first: np.ndarray, last: np.ndarray, seed_at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """For every cell of the given zones: the zone's number, first and last start, hashes of what its strings share and of its whole text.
 
-    Cells may reach beyond their zone, but not beyond the document. Both hashes include the
-    cell's number from the seed, so that no two cells of one number are at the same place.
+    Both hashes include the cell's number from the seed.
     """
     nearest, furthest = (seed_at - last) // CELL, (seed_at - first) // CELL
     many = furthest - nearest + 1
-    number = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(nearest, many)
-    end = np.repeat(seed_at, many) - CELL * number
+    zone = np.repeat(np.arange(len(first)), many)
+    number = np.arange(len(zone)) - np.repeat(np.cumsum(many) - many, many) + nearest[zone]
+    end = seed_at[zone] - CELL * number
     start = end - CELL + 1
-    low, high = np.maximum(start, 0), np.minimum(end, len(data) - length)
+    low, high = np.maximum(start, first[zone]), np.minimum(end, last[zone])
     hashes, salt = Hashes(data), number.astype("u8") * INVERSE
     common = hashes.of(end, start + length) + salt
     whole = hashes.of(low, high + length) + salt + (high - low).astype("u8")
-    return low, high, common.view("i8"), whole.view("i8")
+    return zone, low, high, common.view("i8"), whole.view("i8")
 
 
 def least(values: np.ndarray, width: int) -> np.ndarray:
@@ -151,7 +151,7 @@ def merged(runs: list[tuple[list[int], bytes]], length: int):
 
 
 def _sorted_runs(length: int, borders: list[bytes]):
-    """Turns documents with cells of candidate starts into front-coded runs, one row per run and range."""
+    """Turns zones with cells of candidate starts into front-coded runs, one row per run and range."""
 
     def pack(strings):
         run, ranges = uuid.uuid4().hex, np.searchsorted(np.array(borders, object), [s[0] for s in strings], "right") if borders else np.zeros(len(strings), int)
@@ -164,10 +164,8 @@ def _sorted_runs(length: int, borders: list[bytes]):
     def make(batches):
         held = []
         for batch in batches:
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["zones"]):
-                data = text.encode()
-                starts = {at for z in own for at in range(z["first"], z["last"] + 1)}  # cells can overlap
-                held += [(data[at : at + length], doc_id, at) for at in starts]
+            for doc_id, zone, data, own in zip(batch["doc_id"], batch["zone"], batch["data"], batch["cells"]):
+                held += [(data[at - zone : at - zone + length], doc_id, at) for c in own for at in range(c["first"], c["last"] + 1)]
                 if len(held) >= RUN_STRINGS:
                     yield pd.DataFrame(list(pack(sorted(held))), columns=COLUMNS)
                     held = []
@@ -181,22 +179,16 @@ COLUMNS = ["part", "run", "common", "rest", "firsts", "docs", "starts"]
 RUNS = "part int, run string, common array<int>, rest binary, firsts array<int>, docs array<long>, starts array<int>"
 
 
-def _stacked(names: str, doc_ids: pd.Series, found) -> pd.DataFrame:
-    """One table of the arrays found in each document."""
-    found = list(found)
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pd.DataFrame({"doc_id": np.repeat(doc_ids.to_numpy(), [len(f[0]) for f in found])} | dict(zip(names.split(), columns)))
-
-
 def _judged(stretches: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Of stretches of starts with the hashes ``seed`` and ``whole``: those whose whole text occurs twice, and
     one of every different text around a seed that has several."""
-    twice = stretches.groupBy("seed").count().where("count > 1").select("seed")
+    # Saved counts are joined by a shuffle of their own, in which Spark can split a frequent seed.
+    twice = saved(stretches.groupBy("seed").count().where("count > 1").select("seed"), f"repeated-seeds-of-{name}")
     likely = saved(stretches.join(twice, "seed", "left_semi"), f"likely-{name}")
     place = F.struct(*[c for c in stretches.columns if c not in ("seed", "whole")])
     kinds = saved(likely.groupBy("seed", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("one")), f"kinds-of-{name}")
     copied = likely.join(kinds.where("copies > 1").select("seed", "whole"), ["seed", "whole"], "left_semi")
-    several = kinds.groupBy("seed").count().where("count > 1").select("seed")
+    several = saved(kinds.groupBy("seed").count().where("count > 1").select("seed"), f"open-seeds-of-{name}")
     return copied.select("doc_id", "first", "last"), kinds.join(several, "seed", "left_semi").select("one.*")
 
 
@@ -205,25 +197,43 @@ def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def zoned(batches):
         for batch in batches:
-            yield _stacked("first last seed_at seed whole", batch["doc_id"], (zones(text.encode(), length) for text in batch["text"]))
+            found = [zones(text.encode(), length) for text in batch["text"]]
+            columns = dict(zip(("first", "last", "seed_at", "seed", "whole"), map(np.concatenate, zip(*found))))
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])} | columns)
+
+    def cut_out(batches):
+        for batch in batches:
+            rows = []
+            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["zones"]):
+                data = text.encode()
+                rows += [(doc_id, z["first"], z["last"], z["seed_at"], data[z["first"] : z["last"] + length]) for z in own]
+            yield pd.DataFrame(rows, columns=["doc_id", "zone", "last", "seed_at", "data"])
 
     def celled(batches):
         for batch in batches:
-            own = ([np.array([z[k] for z in found], "i8") for k in ("first", "last", "seed_at")] for found in batch["zones"])
-            yield _stacked("first last seed whole", batch["doc_id"], (cells(text.encode(), length, *z) for text, z in zip(batch["text"], own)))
+            begin = batch["zone"].to_numpy("i8")
+            sizes = batch["data"].map(len).to_numpy("i8")
+            move = np.cumsum(sizes) - sizes - begin  # from places in the document to places in the joined data
+            last, seed_at = batch["last"].to_numpy("i8"), batch["seed_at"].to_numpy("i8")
+            zone, low, high, common, whole = cells(b"".join(batch["data"]), begin + move, last + move, seed_at + move, length)
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"].to_numpy()[zone], "zone": begin[zone], "first": low - move[zone], "last": high - move[zone],
+                "seed": common, "whole": whole,
+            })
 
     plain = with_python(texts(docs))
     every = saved(plain.mapInPandas(zoned, "doc_id long, first int, last int, seed_at int, seed long, whole long"), "zones")
     copied, unclear = _judged(every, "zones")
     to_cut = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "seed_at")).alias("zones"))
-    parts = saved(plain.join(to_cut, "doc_id").mapInPandas(celled, "doc_id long, first int, last int, seed long, whole long"), "cells")
+    excerpts = saved(plain.join(to_cut, "doc_id").mapInPandas(cut_out, "doc_id long, zone int, last int, seed_at int, data binary"), "zone-texts")
+    parts = saved(excerpts.mapInPandas(celled, "doc_id long, zone int, first int, last int, seed long, whole long"), "cells")
     copied_cells, unclear = _judged(parts, "cells")
     copied = copied.unionByName(copied_cells)
-    sortable = saved(unclear.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("zones")), "cells-to-sort")
-    ready = plain.join(sortable, "doc_id")
-    heads = sortable.sample(0.2, seed=7).limit(2000).join(plain, "doc_id").select(
-        F.explode(F.transform("zones", lambda z: F.substring(F.encode("text", "utf-8"), z["first"] + 1, F.lit(length)))).alias("head")
-    ).orderBy(F.rand(7)).limit(20_000).collect()
+    sortable = unclear.groupBy("doc_id", "zone").agg(F.collect_list(F.struct("first", "last")).alias("cells"))
+    ready = saved(excerpts.select("doc_id", "zone", "data").join(sortable, ["doc_id", "zone"]), "cells-to-sort")
+    heads = ready.sample(0.2, seed=7).limit(20_000).select(
+        F.expr(f"substring(data, cells[0].first - zone + 1, {length})").alias("head")
+    ).collect()
     sample = sorted(bytes(r["head"]) for r in heads)
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     borders = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
