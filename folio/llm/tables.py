@@ -34,7 +34,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{job_dir(spark, 'corpus')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")  # mostly texts, which the default codec leaves half again as large
     return spark.read.schema(df.schema).parquet(path)
 
 
