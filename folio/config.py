@@ -17,6 +17,7 @@ class ReportConfig:
     # Ledger vocabulary.
     interest_type: str | None = "loan interest"
     contribution_types: tuple[str, ...] = ("buy", "sell", "proceeds from sale")
+    reinvested_type: str = "distribution reinvested"
     cash_unit: str = "dollars"
     cash_name: str = "cash"
     bank_class: str = "savings"

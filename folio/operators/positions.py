@@ -148,28 +148,22 @@ def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame) -
 
     This is the dense form (holdings x days); reports value positions with
     :func:`market_values`, which never builds it. Days inside the calendar range
-    need no check; only the few interval days outside it are matched against the
-    portfolio's entry days.
+    need no check; outside it only the portfolio's entry days count, which are listed
+    once per portfolio, so that an entry misdated by centuries adds only its own day.
     """
     latest = latest_date(prices)
-    iv = _intervals(positions, config)
-    last = F.coalesce(F.date_sub("next_date", 1), F.greatest(latest, F.col("last_entry")))
-    start, cal = F.col("date"), F.col("calendar_start")
+    iv = _intervals(positions, config).withColumn(
+        "last", F.coalesce(F.date_sub("next_date", 1), F.greatest(latest, F.col("last_entry")))
+    )
+    start, last, cal = F.col("date"), F.col("last"), F.col("calendar_start")
     inside = iv.select(
         *HOLDING,
         "qty_cum",
         F.explode(_days(F.greatest(start, cal), F.when(latest.isNotNull(), F.least(last, latest)))).alias("day"),
     )
-    # Days before the calendar start, then days after both L and the calendar start:
-    # two disjoint ranges. Without any price date every day of the interval is outside.
-    outside_days = F.when(latest.isNull(), _days(start, last)).otherwise(
-        F.concat(
-            _days(start, F.least(last, F.date_sub(cal, 1))),
-            _days(F.greatest(start, cal, F.date_add(latest, 1)), last),
-        )
-    )
-    outside = _on_entry_days(
-        iv.select(*HOLDING, "qty_cum", F.explode(outside_days).alias("day")), positions, config, latest, "day"
+    entry_days = _outside_entry_days(positions, config, latest).groupBy("portfolio_id").agg(F.collect_list("date").alias("days"))
+    outside = iv.join(entry_days, "portfolio_id").select(
+        *HOLDING, "qty_cum", F.explode(F.filter("days", lambda d: (d >= start) & (d <= last))).alias("day")
     )
     return inside.unionByName(outside).select(
         "portfolio_id", F.col("day").alias("date"), "name", "account_class", "unit_type", "qty_cum"

@@ -19,6 +19,7 @@ from folio.operators import history as H
 from folio.operators import positions as P
 from folio.operators import pricing as Q
 from folio.operators import quality
+from folio.operators import returns as R
 from folio.operators import snapshot as S
 from folio.operators.prices import deduplicated_prices as _dedup
 from folio.operators.prices import price_coverage as _coverage
@@ -266,6 +267,24 @@ def net_worth_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return H.net_worth_quantiles(latest_portfolio_summary(spark, root))
 
 
+def value_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Why each portfolio's net worth changed from month to month."""
+    return R.value_changes(net_worth_history(spark, root))
+
+
+def holding_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Money put into and taken out of every holding, with its value and simple return."""
+    t = load_tables(spark, root)
+    return R.holding_returns(t.ledger, materialize(_dedup(t.asset_values)))
+
+
+def deposit_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Each portfolio's own deposits as if they had grown at fixed yearly rates."""
+    t = load_tables(spark, root)
+    h = history_inputs(t)
+    return R.deposit_benchmarks(P.value_by_class(h.values), t.ledger, h.prices)
+
+
 # Ledger checks -------------------------------------------------------------------
 
 
@@ -281,7 +300,8 @@ def repeated_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _best(t: Tables) -> DataFrame:
-    return Q.latest_quotes(Q.quote_candidates(t.feed_responses))
+    """The latest quotes, one per symbol, saved once for all that a report reads from them."""
+    return materialize(Q.latest_quotes(Q.quote_candidates(t.feed_responses)))
 
 
 def default_as_of(feed_responses: DataFrame):

@@ -8,11 +8,11 @@ import os
 
 import pytest
 
-from folio.operators import history_sql, pricing_sql, quality_sql, snapshot_sql
+from folio.operators import history_sql, pricing_sql, quality_sql, returns_sql, snapshot_sql
 from folio.plans import jobs
 from tests.oracle import compare, duckdb_rows
 
-MODULES = [snapshot_sql, history_sql, pricing_sql, quality_sql]
+MODULES = [snapshot_sql, history_sql, pricing_sql, quality_sql, returns_sql]
 NAMES = sorted(
     name.lower()
     for module in MODULES
