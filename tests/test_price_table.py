@@ -38,7 +38,7 @@ def test_table_keeps_all_boards_and_reports_read_it(spark, data_dir, tmp_path):
     prices = streams.accumulated_prices(spark, root, str(tmp_path / "prices"))
     days = [r.date for r in price_table.run_days(t.feed_responses).collect()]
     want = _rows(t.asset_values)
-    for day in (min(days), max(days)):
+    for day in sorted(days)[-2:] + sorted(days)[:1]:
         known = t.feed_responses.where(utc_day("fetched_at") <= F.lit(day))
         board = _rows(Q.price_board(Q.latest_quotes(Q.quote_candidates(known)), t.asset_info, day))
         assert board == Counter({row: n for row, n in _rows(prices.where(F.col("date") == day)).items() if row[:2] in {b[:2] for b in board}})
