@@ -1,8 +1,10 @@
 """Passages that repeat across a corpus, found as runs of consecutive sentences.
 
-Every run of two sentences is hashed, and every run of three that ends in two short ones.
-A run that occurs before, in the order of document and place, is a repeat; a sentence goes
-if any repeated run covers it, so the first copy of a passage stays whole.
+From every sentence on, and back from every sentence, the shortest run of at least two
+sentences that has enough words is hashed, however many sentences that takes; together these
+runs cover a repeated passage from edge to edge. A run that occurs before, in the order of
+document and place, is a repeat; a sentence goes if any repeated run covers it. Where a run
+overlaps its own first copy, only what lies behind that copy goes.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from folio.llm.tables import WORD_BREAK, saved, texts
 
-# A sentence with its closing marks and the white space behind it; sentences join up to the text.
-SENTENCE = r"[^.!?\n]*+(?:[.!?]++|\n|$)\s*+"
+# A sentence with its closing marks and the white space around it; sentences join up to the text.
+# Only a blank text has a sentence without words.
+SENTENCE = r"\s*+[^.!?\n]*+(?:[.!?]++|\n|$)\s*+"
 
 
 def _split(docs: DataFrame) -> DataFrame:
@@ -24,18 +27,28 @@ def _split(docs: DataFrame) -> DataFrame:
 
 
 def _runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, at, sentences, run`` for every run of at least ``least_words`` words; ``run`` is its hash."""
+    """``doc_id, at, sentences, run`` for the shortest runs of at least ``least_words`` words; ``run`` is a run's hash."""
     plain = F.transform("parts", lambda s: F.trim(F.regexp_replace(s, WORD_BREAK, " ")))
-    words = F.transform("plain", lambda s: F.when(s == "", 0).otherwise(F.length(s) - F.length(F.replace(s, F.lit(" "), F.lit(""))) + 1))
-    pairs = """transform(sequence(0, size(plain) - 2), i -> struct(
-        i AS at, 2 AS sentences, xxhash64(slice(plain, i + 1, 2)) AS run, words[i] + words[i + 1] AS words))"""
-    triples = f"""transform(sequence(0, size(plain) - 3), i -> struct(
-        i AS at, 3 AS sentences, xxhash64(slice(plain, i + 1, 3)) AS run,
-        if(words[i + 1] + words[i + 2] < {least_words}, words[i] + words[i + 1] + words[i + 2], 0) AS words))"""
+    # The sentence of every word, and the place of every sentence's first word among all words.
+    owner = "flatten(transform(plain, (s, i) -> array_repeat(i, if(s = '', 0, length(s) - length(replace(s, ' ', '')) + 1))))"
+    heads = "filter(transform(owner, (s, k) -> if(s <=> get(owner, k - 1), -1, k)), k -> k >= 0)"
+    # Where the run from each sentence ends, and where the run up to each sentence begins.
+    lasts = f"""transform(heads, (h, i) -> if(
+        i + 1 < size(heads) AND h + {least_words} <= size(owner), greatest(i + 1, get(owner, h + {least_words} - 1)), null))"""
+    firsts = f"""transform(heads, (h, i) -> if(
+        i > 0 AND coalesce(get(heads, i + 1), size(owner)) >= {least_words},
+        least(i - 1, get(owner, coalesce(get(heads, i + 1), size(owner)) - {least_words})), null))"""
+    # A run that is the shortest from both of its ends is listed once.
+    places = """concat(
+        transform(lasts, (last, i) -> struct(if(last IS NULL, null, i) AS at, last - i + 1 AS sentences)),
+        transform(firsts, (first, i) -> struct(if(get(lasts, first) < i, first, null) AS at, i - first + 1 AS sentences)))"""
+    hashed = "transform(filter(places, p -> p.at IS NOT NULL), p -> struct(p.at, p.sentences, xxhash64(slice(plain, p.at + 1, p.sentences)) AS run))"
     return (  # the outer form of inline: the plain one adds a test for empty arrays that computes them anew
-        _split(docs).select("doc_id", plain.alias("plain")).select("doc_id", "plain", words.alias("words"))
-        .select("doc_id", F.inline_outer(F.expr(f"if(size(plain) > 2, concat({pairs}, {triples}), if(size(plain) = 2, {pairs}, null))")))
-        .where(F.col("words") >= least_words).drop("words")
+        _split(docs).select("doc_id", plain.alias("plain")).select("doc_id", "plain", F.expr(owner).alias("owner"))
+        .select("doc_id", "plain", "owner", F.expr(heads).alias("heads"))
+        .select("doc_id", "plain", F.expr(lasts).alias("lasts"), F.expr(firsts).alias("firsts"))
+        .select("doc_id", "plain", F.expr(places).alias("places"))
+        .select("doc_id", F.inline_outer(F.expr(hashed))).where("run IS NOT NULL")
     )
 
 
@@ -55,7 +68,9 @@ def without_repeats(docs: DataFrame, least_words: int = 20, changed_only: bool =
     )
     gone = (
         runs.join(repeats, "run").where(F.struct("doc_id", "at") != F.col("first"))
-        .select("doc_id", F.col("first.doc_id").alias("source"), F.expr("sequence(at, at + sentences - 1)").alias("covered"))
+        .select("doc_id", F.col("first.doc_id").alias("source"), F.expr(
+            "sequence(if(doc_id = first.doc_id, greatest(at, first.at + sentences), at), at + sentences - 1)"
+        ).alias("covered"))
         .groupBy("doc_id").agg(
             F.array_distinct(F.flatten(F.collect_set("covered"))).alias("gone"),
             F.sort_array(F.collect_set("source")).alias("copies_of"),
