@@ -65,8 +65,8 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
-    """Documents that lose passages which occur elsewhere before, with the text they keep."""
-    return without_repeats(read(spark, root, "documents"), changed_only=True)
+    """Every document with the text it keeps once passages that occur elsewhere before are gone."""
+    return without_repeats(read(spark, root, "documents"))
 
 
 def packing_report(spark: SparkSession, root: str) -> DataFrame:
