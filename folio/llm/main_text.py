@@ -3,9 +3,10 @@
 A page is read once as parser events. Each block element starts a line; a line's score is
 its text length per tag. Scores are smoothed along the page with a Gaussian kernel, so
 that a short paragraph between long ones stays high and a lone sentence among links stays
-low, and a threshold parts the lines into content and surroundings. The article is the
-region that holds most content text: an ``article`` or ``main`` element with all its
-lines, or, on pages without one, the lines from the first content line to the last.
+low, and a threshold parts the lines into content and surroundings. The article is every
+``article`` or ``main`` element that holds more than short links, with all its lines. On
+pages without one it is the lines from the first content line to the last, and those next
+to them up to a line of links, since an article can begin and end with short lines.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ MARKS = frozenset(
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 REGIONS = frozenset(("article", "main"))
+UNMARKED = REGIONS | {"html", "body"}  # their classes tell of the whole page, such as that it has a sidebar
 SPLIT = re.compile("[^a-z0-9]+")
 
 
@@ -44,6 +46,7 @@ class Line:
     region: int  # number of the outermost article or main element around it; 0 outside
     words: list[str]
     tags: int = 1
+    linked: int = 0  # characters of its text in links
 
 
 class _Lines(HTMLParser):
@@ -51,7 +54,7 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # name, whether skipped, region
+        self.open: list[tuple[str, bool, int, bool]] = []  # name, whether skipped, region, whether in a link
         self.lines, self.regions = [Line(0, [])], 0
 
     @property
@@ -73,17 +76,18 @@ class _Lines(HTMLParser):
     def handle_starttag(self, name, attrs):
         if name in VOID:
             return self._tag(name)
-        if name in ("p", "li") and self.open and name in (top := [n for n, _, _ in self.open[-3:]]):
+        if name in ("p", "li") and self.open and name in (top := [n for n, *_ in self.open[-3:]]):
             if not BLOCKS & set(top[top.index(name) + 1 :]):  # an element left open ends where the next one starts
                 self._close(name)
         marks = set(SPLIT.split(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()))
-        skipped = self._skipped or name in SKIPPED or bool(marks & MARKS - ({"header"} if self._region else set()))
+        marked = name not in UNMARKED and bool(marks & MARKS - ({"header"} if self._region else set()))
+        skipped = self._skipped or name in SKIPPED or marked
         skipped |= name == "header" and not self._region
         region = self._region
         if name in REGIONS and not region and not skipped:
             self.regions += 1
             region = self.regions
-        self.open.append((name, skipped, region))
+        self.open.append((name, skipped, region, name == "a" or bool(self.open) and self.open[-1][3]))
         self._tag(name)
 
     def handle_startendtag(self, name, attrs):
@@ -102,6 +106,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not self._skipped:
             self.lines[-1].words.append(data)
+            if self.open and self.open[-1][3]:
+                self.lines[-1].linked += len(" ".join(data.split()))
 
 
 def smoothed(scores: np.ndarray, width: float) -> np.ndarray:
@@ -120,20 +126,24 @@ def main_text(html: str | None, width: float = 1.0) -> str:
     page = _Lines()
     page.feed(html or "")
     page.close()
-    lines = [(line.region, text, line.tags) for line in page.lines if (text := " ".join("".join(line.words).split()))]
+    lines = [(line.region, text, line.tags, line.linked) for line in page.lines if (text := " ".join("".join(line.words).split()))]
     if not lines:
         return ""
-    regions, found, tags = (np.array(x, object) for x in zip(*lines))
+    regions, found, tags, linked = (np.array(x, object) for x in zip(*lines))
     lengths = np.array([len(t) for t in found], float)
     scores = smoothed(lengths / tags.astype(float), width)
     content = scores >= min(scores.std(), scores.max())
-    inside = {r: lengths[content & (regions == r)].sum() for r in set(regions) if r}
+    plain = 2 * linked.astype(float) <= lengths
+    inside = set(regions[content | plain]) - {0}
     if inside:
-        chosen = regions == max(inside, key=lambda r: (inside[r], -r))
+        chosen = np.array([r in inside for r in regions])
     else:
-        at = np.flatnonzero(content)
-        chosen = np.arange(len(lines)) >= at[0]
-        chosen &= np.arange(len(lines)) <= at[-1]
+        first, last = np.flatnonzero(content)[[0, -1]]
+        while first > 0 and plain[first - 1]:
+            first -= 1
+        while last + 1 < len(lines) and plain[last + 1]:
+            last += 1
+        chosen = slice(first, last + 1)
     return "\n\n".join(found[chosen])
 
 

@@ -103,6 +103,15 @@ def test_main_text(page, expected):
     assert main_text(page) == expected
 
 
+def test_every_part_of_an_article_is_kept():
+    lines = [c * n for c, n in zip("abcdefg", (40, 800, 600, 900, 40, 30, 20))]
+    links = "<ul><li><a>Home</a><li><a>News</a></ul>"
+    text = "".join(f"<p>{line}</p>" for line in lines)
+    assert main_text(f"<body class='has-sidebar'>{links}{text}{links}</body>") == "\n\n".join(lines)
+    several = "".join(f"<article class='share'><p>{line}</p></article>" for line in lines)
+    assert main_text(f"{links}{several}<article>{links}</article>") == "\n\n".join(lines)
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>é</p>")], "page_id long, url string, html string")
     assert sorted(map(tuple, extracted_pages(pages).collect())) == [(1, None, "", 0), (2, "u", "é", 1)]
