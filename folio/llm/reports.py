@@ -98,11 +98,12 @@ def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document: counts and a digest of the basic kinds, and all spans."""
+    """Personal data in every document: counts and a digest of the basic kinds, all spans, and the text without them."""
     spans = F.col("spans")
     return personal_data(read(spark, root, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in PERSONAL),
         F.sha2(listed(of_kinds(spans, *PERSONAL)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
+        "text",
     )
