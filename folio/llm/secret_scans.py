@@ -26,14 +26,26 @@ class SecretRule:
     groups, ``value_length``; a shorter one is dropped, and the search goes on behind it.
     Long repeats are stated here rather than in the pattern, where each would multiply the
     automaton's states; only ``hex``, which starts like ordinary words, counts in its pattern.
+    What ``behind`` matches right after a match belongs to it; the automaton doesn't read it.
     """
 
     kind: str
     pattern: str
     length: int = 0
     value_length: int = 0
+    behind: str = ""
 
 
+# What follows the first line of a key file. Line breaks can be escaped or replaced by spaces, and
+# lines quoted, indented or marked as comments. Up to the last line, all that can be in a key
+# belongs to it. Without a last line, it is long runs of base64 and a shorter one that is no word.
+KEY_GAP = r"""(?:\s|\\[nrt]|["',>#*|]|(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]+)"""
+KEY_BODY = (
+    rf"(?:{KEY_GAP}|[A-Za-z0-9+/=])*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+    rf"|(?:{KEY_GAP}*+[A-Za-z0-9+/]{{24,}}+={{0,2}})++"
+    rf"(?:{KEY_GAP}++(?=[A-Za-z]*[0-9+/=]|[A-Za-z][a-z]*[A-Z])[A-Za-z0-9+/]++={{0,2}}(?![^\s\\\"',]))?"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -42,7 +54,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", length=18),
     SecretRule("hex", r"[0-9a-f]{16,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", behind=KEY_BODY),
     SecretRule("code_host", r"gh[opsu]_[A-Za-z0-9]+", length=34),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]+", length=20),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", length=40),
@@ -70,9 +82,12 @@ def find_secrets(text: str, rules: tuple[SecretRule, ...] = RULES) -> list[tuple
         for kind in kinds:
             if at < behind[kind]:
                 continue
-            behind[kind] = end = single[kind].extent(data, at)
+            end = single[kind].extent(data, at)
             rule = rules[order[kind]]
             value = re.fullmatch(rule.pattern.encode(), data[at:end]).groups()[-1:] if rule.value_length else ()
+            if rule.behind and (more := re.compile(rule.behind.encode()).match(data, end)):
+                end = more.end()
+            behind[kind] = end
             if end - at >= rule.length and all(len(v) >= rule.value_length for v in value):
                 found.append((at, order[kind], end))
     if len(data) == len(text):

@@ -93,6 +93,28 @@ def test_secret_rules_beyond_the_basic_ones_and_redaction(spark, odd_docs, no_do
     assert all(r.spans == [] for r in secret_scan(odd_docs).collect()) and secret_scan(no_docs).collect() == []
 
 
+# Key files made up for the test; their lines are random.
+KEY_LINES = ["".join(random.Random(n).choices("ABCDEFGHabcdefgh01234567+/", k=64)) for n in range(4)] + ["q83vEjRWeJA="]
+BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+
+
+@pytest.mark.parametrize("key", [
+    "\n".join([BEGIN, *KEY_LINES, END]), "\r\n".join([BEGIN, *KEY_LINES, END]), " ".join([BEGIN, *KEY_LINES, END]),
+    "\\n".join([BEGIN, *KEY_LINES, END]), "\n    ".join([BEGIN, *KEY_LINES, END]), "\n# ".join([BEGIN, *KEY_LINES, END]),
+    "\n".join([BEGIN, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *KEY_LINES, END]),
+    "\n".join([BEGIN, *KEY_LINES]), " ".join([BEGIN, *KEY_LINES]), "\\n".join([BEGIN, *KEY_LINES]), "\n".join([BEGIN, *KEY_LINES[:2]]), BEGIN,
+])
+def test_a_key_file_is_found_whole(key):
+    for before, after in (("", ""), ("é ", "\nRegards, and more text"), ("x ", " and then some words")):
+        spans = [s for s in find_secrets(before + key + after) if s[0] == "private_key"]
+        assert spans == [("private_key", len(before), len(before) + len(key))]
+
+
+def test_code_between_the_lines_of_a_key_file_stays():
+    code = f"if line == '{BEGIN}': start(line); elif line == '{END}': stop()"
+    assert [code[a:b] for _, a, b in find_secrets(code)] == [BEGIN]
+
+
 @pytest.mark.parametrize("page, expected", [
     (None, ""), ("", ""), ("<nav><a>Home</a></nav>", ""),
     ("<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One<br>two  three.<p>Four</article><footer>(c)</footer>", "A & B\n\nOne two three.\n\nFour"),
