@@ -5,6 +5,9 @@ masks ignore some positions, so a passage with a few substituted tokens still sh
 with the original: together they hit every stretch of 13 tokens with at most two
 substitutions. Around each hit the two texts are laid side by side, and the passage counts
 if some 13 tokens in a row agree in at least four fifths of their positions.
+
+Items under 13 tokens are cut into one part more than they can have substitutions, so that one
+part is always left as it was; these parts are their seeds.
 """
 
 from __future__ import annotations
@@ -47,22 +50,50 @@ def _seeded(table: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _parts(items: DataFrame, window: int, agreement: float) -> DataFrame:
+    """``item_id, at, seed, length`` for the parts of every item under ``window`` tokens."""
+    n = F.size("tokens")
+    parts = F.least(n, n - F.ceil(agreement * n) + 1).cast("int")
+    return (
+        items.where(n.between(1, window - 1)).select("item_id", "tokens", parts.alias("parts"))
+        .select("item_id", "tokens", F.expr("""inline(transform(sequence(0, parts - 1), i -> struct(
+            int(i * size(tokens) div parts) AS at, int((i + 1) * size(tokens) div parts) AS end)))"""))
+        .select("item_id", "at", F.expr("xxhash64(end - at, slice(tokens, at + 1, end - at))").alias("seed"), F.expr("end - at").alias("length"))
+    )
+
+
+def _stretches(table: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """``key``, ``at`` and ``seed`` for every stretch of ``table``'s tokens that has one of ``lengths``."""
+    each = [
+        F.expr(f"""if(size(tokens) < {n}, array(), transform(sequence(0, size(tokens) - {n}), i -> struct(
+            i AS at, xxhash64({n}, slice(tokens, i + 1, {n})) AS seed)))""")
+        for n in lengths
+    ]
+    return table.select(key, F.inline_outer(F.concat(*each))).where("seed IS NOT NULL")
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, agreement: float = 0.8) -> DataFrame:
     """``doc_id``, ``item_id`` and ``agreeing`` for every document that holds a benchmark passage.
 
     ``agreeing`` is the largest number of equal tokens in any ``window`` aligned ones; it
-    reaches ``agreement`` of the window, or of the whole item where that is shorter. Items
-    and documents under eight tokens have no seeds and are never reported; null texts have
-    no tokens. Equal items are reported each; repeated documents once.
+    reaches ``agreement`` of the window, or of the whole item where that is shorter. An item
+    of one word is thus found in every document with that word. Null texts have no tokens.
+    Equal items are reported each; repeated documents once.
     """
     items = saved(benchmark.select("item_id", _tokens("text").alias("tokens")), "benchmark")
-    item_seeds = saved(_seeded(items, "item_id").distinct(), "benchmark-seeds").withColumnRenamed("at", "item_at")
+    item_seeds = saved(
+        _seeded(items, "item_id").withColumn("length", F.lit(0)).unionByName(_parts(items, window, agreement)).distinct(), "benchmark-seeds"
+    ).withColumnRenamed("at", "item_at")
+    lengths = [row["length"] for row in item_seeds.where("length > 0").select("length").distinct().collect()]
     # Almost no seed of the corpus is in the benchmark. The last bits of those that are make a
     # table of at most 2 ** KEY_BITS keys, small enough to broadcast for a benchmark of any size.
     key = F.col("seed").bitwiseAND(F.lit((1 << KEY_BITS) - 1))
     keys = F.broadcast(item_seeds.select(key.alias("key")).distinct())
     texts = docs.select("doc_id", _tokens("text").alias("tokens"))
-    likely = _seeded(texts, "doc_id").join(keys, key == F.col("key"), "left_semi")
+    seeds = _seeded(texts, "doc_id")
+    if lengths:
+        seeds = seeds.unionByName(_stretches(texts, "doc_id", lengths))
+    likely = seeds.join(keys, key == F.col("key"), "left_semi")
     hits = saved(
         likely.join(item_seeds, "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
