@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.decontamination import benchmark_overlaps
+from folio.llm.fill_in_middle import fill_in_middle, restored
 from folio.llm.main_text import extracted_pages
+from folio.llm.merkle import folded, leaf_digest, merkle_proofs
+from folio.llm.metric_tree import nearest_by_product
 from folio.llm.packing import best_fit_packing
 from folio.llm.personal_data import KINDS as PERSONAL
 from folio.llm.personal_data import personal_data
@@ -107,3 +110,32 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
         listed(spans).alias("spans"),
         "text",
     )
+
+
+def inner_product_report(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of greatest inner product for every fiftieth vector, by components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
+    vectors = read(spark, root, "embeddings").select("vec_id", steps.alias("vector"))
+    return nearest_by_product(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def fill_in_middle_report(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(read(spark, root, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def manifest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, tried on the document or, for a seventh, on an altered copy."""
+    docs = read(spark, root, "documents")
+    fields = lambda n_chars: (F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, leaf_digest(*fields(F.col("n_chars") + 1)))
+    rows = docs.select("doc_id", "lang", leaf_digest(*fields(F.col("n_chars"))).alias("leaf"), altered.alias("altered"))
+    proofs = merkle_proofs(rows, tree="lang", order="doc_id", leaf="leaf")
+    tried = folded(F.coalesce("row.altered", "leaf"), F.col("steps"), F.col("siblings"))
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), tried.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
