@@ -44,55 +44,20 @@ def _best(date: Column, fetched_at: Column, value: Column) -> Column:
 
 
 def quote_candidates(feed_responses: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Every usable quote as ``(kind, feed, code, best)``.
+    """Every usable quote as ``(kind, feed, code, best)``, from one pass over the responses.
 
-    Kinds: ``close`` (a share close, foreign in USD or local in AUD), ``fx`` (an
-    AUD/USD close), ``coin`` (a priced coin of a listing) and ``listing`` (one per
-    usable crypto response, carrying only its fetch time).
+    Kinds: ``close`` (a share close, foreign in USD or local in AUD), ``fx`` (an AUD/USD
+    close), ``coin`` (a priced coin of a listing) and ``response`` (one per usable
+    response, carrying only its fetch time).
     """
-    foreign = feeds.parse_equity_daily(feed_responses).filter(F.col("close").isNotNull()).select(
-        F.lit("close").alias("kind"),
-        F.lit("foreign").alias("feed"),
-        F.col("symbol").alias("code"),
-        _best(F.col("date"), F.col("fetched_at"), F.col("close")).alias(BEST),
+    feed, itself = F.col("feed"), F.col("place") == 0
+    usable = F.col("price").isNotNull() & (F.col("date").isNotNull() | (feed == "crypto"))
+    kind = F.when(itself, F.lit("response")).when(feed == "fx", F.lit("fx")).when(feed == "crypto", F.lit("coin")).otherwise(F.lit("close"))
+    code = F.when(itself, F.lit("")).when(feed == "fx", F.lit(cfg.fx_symbol)).otherwise(F.col("code"))
+    day = F.when(feed != "crypto", F.col("date"))
+    return feeds.quotes(feed_responses, cfg.quote_currency).filter(itself | usable).select(
+        kind.alias("kind"), "feed", code.alias("code"), _best(day, F.col("fetched_at"), F.col("price")).alias(BEST)
     )
-    local = (
-        feeds.parse_exchange_prices(feed_responses)
-        .filter(F.col("close_date").isNotNull() & F.col("close_price").isNotNull())
-        .select(
-            F.lit("close").alias("kind"),
-            F.lit("local").alias("feed"),
-            "code",
-            _best(F.col("close_date"), F.col("fetched_at"), F.col("close_price")).alias(BEST),
-        )
-    )
-    fx = feeds.parse_fx_daily(feed_responses).filter(F.col("close").isNotNull()).select(
-        F.lit("fx").alias("kind"),
-        F.lit("fx").alias("feed"),
-        F.lit(cfg.fx_symbol).alias("code"),
-        _best(F.col("date"), F.col("fetched_at"), F.col("close")).alias(BEST),
-    )
-    coins = (
-        feeds.parse_crypto_listings(feed_responses, cfg.quote_currency)
-        .filter(F.col("price").isNotNull())
-        .select(
-            F.lit("coin").alias("kind"),
-            F.lit("crypto").alias("feed"),
-            F.col("symbol").alias("code"),
-            _best(F.lit(None).cast("date"), F.col("fetched_at"), F.col("price")).alias(BEST),
-        )
-    )
-    listings = (
-        feeds.with_reason(feed_responses.filter(F.col("feed") == "crypto"))
-        .filter(F.col("reason").isNull())
-        .select(
-            F.lit("listing").alias("kind"),
-            F.lit("crypto").alias("feed"),
-            F.lit("").alias("code"),
-            _best(F.lit(None).cast("date"), F.col("fetched_at"), F.lit(None)).alias(BEST),
-        )
-    )
-    return foreign.unionByName(local).unionByName(fx).unionByName(coins).unionByName(listings)
 
 
 def latest_quotes(candidates: DataFrame) -> DataFrame:
@@ -140,7 +105,7 @@ def held_crypto_quotes(best: DataFrame, asset_info: DataFrame, cfg: ReportConfig
     A coin's greatest candidate carries the newest listing's fetch time exactly
     when that listing prices it; coins priced only by older listings drop out.
     """
-    newest = best.filter(F.col("kind") == "listing").select(F.col("best.fetched_at")).scalar()
+    newest = best.filter((F.col("kind") == "response") & (F.col("feed") == "crypto")).select(F.col("best.fetched_at")).scalar()
     return (
         best.filter((F.col("kind") == "coin") & (F.col("best.fetched_at") == newest))
         .join(tracked_symbols(asset_info, cfg), ["feed", "code"], "left_semi")
@@ -251,15 +216,42 @@ def fx_rate_history(feed_responses: DataFrame) -> DataFrame:
     )
 
 
+# The size from which the price table can't hold a price.
+TOO_LARGE = 1e10
+
+
+def rejected_quotes(feed_responses: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Single quotes of usable responses that can't become a price, with the reason.
+
+    ``no_price``; ``no_date``, for the local exchange; or ``too_large`` for the price table in
+    AUD, foreign closes being converted at the latest rate, or taken as they are without one.
+    """
+    fx = feed_responses.filter(F.col("feed") == "fx")
+    rate = latest_fx_rate(latest_quotes(quote_candidates(fx, cfg))).select("usd_per_aud").scalar()
+    feed, price = F.col("feed"), F.col("price")
+    aud = F.when(feed == "foreign", F.coalesce(price * F.try_divide(F.lit(1.0), rate), price)).when(feed != "fx", price)
+    reason = (
+        F.when(price.isNull(), F.lit("no_price"))
+        .when((feed == "local") & F.col("date").isNull(), F.lit("no_date"))
+        .when(F.abs(aud) >= TOO_LARGE, F.lit("too_large"))
+    )
+    return (
+        feeds.quotes(feed_responses, cfg.quote_currency).filter("place > 0").withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select("feed", "code", F.col("date").alias("quote_date"), "fetched_at", "price", "reason")
+    )
+
+
 def merge_board(asset_values: DataFrame, board: DataFrame) -> DataFrame:
     """The price table after upserting the board by (date, name).
 
     Rows whose key the board carries are replaced, repeats included; the board's
-    prices are rounded half up to 8 decimals. Re-running with the same board
+    prices are rounded half up to 8 decimals. A price too large for the table is left
+    out and replaces nothing (see ``rejected_quotes``). Re-running with the same board
     yields the same table.
     """
     new_rows = board.select(
-        "date", "name", F.round("unit_price", 8).cast("decimal(18,8)").alias("unit_price")
-    )
+        "date", "name", F.round("unit_price", 8).try_cast("decimal(18,8)").alias("unit_price")
+    ).filter(F.col("unit_price").isNotNull())
     kept = asset_values.join(new_rows.select("date", "name"), ["date", "name"], "left_anti")
     return kept.select("date", "name", "unit_price").unionByName(new_rows)

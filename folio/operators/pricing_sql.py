@@ -96,6 +96,19 @@ PARSE_FX_DAILY = _q("SELECT symbol, fetched_at, date, close FROM series_rows WHE
 PARSE_EQUITY_DAILY = _q("SELECT symbol, fetched_at, date, close FROM series_rows WHERE feed = 'foreign'")
 PARSE_EXCHANGE_PRICES = _q("SELECT * FROM local_rows")
 PARSE_CRYPTO_LISTINGS = _q("SELECT * FROM crypto_rows")
+REJECTED_QUOTES = _q("""SELECT feed, code, quote_date, fetched_at, price, reason FROM (
+  SELECT *, CASE
+    WHEN price IS NULL THEN 'no_price'
+    WHEN feed = 'local' AND quote_date IS NULL THEN 'no_date'
+    WHEN feed = 'foreign' AND abs(price) / coalesce((SELECT usd_per_aud FROM latest_fx), 1) >= 1e10 THEN 'too_large'
+    WHEN feed IN ('local', 'crypto') AND abs(price) >= 1e10 THEN 'too_large'
+  END AS reason
+  FROM (
+    SELECT feed, symbol AS code, date AS quote_date, fetched_at, close AS price FROM series_rows
+    UNION ALL SELECT 'local', code, close_date, fetched_at, close_price FROM local_rows
+    UNION ALL SELECT 'crypto', symbol, NULL, fetched_at, price FROM crypto_rows
+  )
+) WHERE reason IS NOT NULL""")
 TRACKED_SYMBOLS = _q("SELECT * FROM tracked")
 LATEST_CLOSES = _q("SELECT * FROM latest_closes")
 LATEST_FX_RATE = _q("SELECT * FROM latest_fx")

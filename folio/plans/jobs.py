@@ -333,6 +333,11 @@ def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
     return feeds.rejected_payloads(load_tables(spark, root).feed_responses)
 
 
+def rejected_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Single quotes that can't become a price, with the reason."""
+    return Q.rejected_quotes(load_tables(spark, root).feed_responses)
+
+
 def latest_fx_rate(spark: SparkSession, root: str) -> DataFrame:
     return Q.latest_fx_rate(_best(load_tables(spark, root)))
 

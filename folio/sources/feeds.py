@@ -1,9 +1,9 @@
-"""Landed price-service responses: validation and parsing.
+"""Landed price-service responses: validation and parsing, in one pass for all feeds.
 
-Each response row holds the raw body of one request. A missing body, malformed JSON and a
-well-formed answer without the feed's data (a rate-limit note, an error message) are told
-apart first. The data is then read one level at a time: its days or elements are taken as
-raw JSON text, and each is typed by itself, so an odd value costs only itself.
+Each response row holds the raw body of one request. Its JSON is read once, strictly, which
+tells a missing body, malformed JSON and a well-formed answer without the feed's data (a
+rate-limit note, an error message) apart. The data's days or elements are taken as raw JSON
+text, and each is typed by itself, so an odd value costs only itself.
 """
 
 from __future__ import annotations
@@ -13,35 +13,14 @@ from pyspark.sql import functions as F
 
 from folio.functions.columns import to_number
 
-# Data keys of the four feeds and the closing-price field of the daily series.
+# Data keys of the feeds and the closing-price field of the daily series.
 FX_SERIES = "Time Series FX (Daily)"
 EQUITY_SERIES = "Time Series (Daily)"
 LISTING_DATA = "data"
 CLOSE_FIELD = "4. close"
-
-# Which key each feed must carry, and its kind; days and elements stay raw JSON text.
-DATA_KEYS = {
-    "fx": (FX_SERIES, "map<string,string>"),
-    "foreign": (EQUITY_SERIES, "map<string,string>"),
-    "local": (LISTING_DATA, "array<string>"),
-    "crypto": (LISTING_DATA, "array<string>"),
-}
-STRICT = {"allowSingleQuotes": "false"}
-
-
-def _parsed(kind: str) -> Column:
-    """The body as one JSON object of type ``kind``; null if it is anything else.
-
-    Read as the only element of an array, so that text behind the object counts as malformed.
-    """
-    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{kind}>", STRICT)
-    return F.when(F.size(whole) == 1, whole[0])
-
-
-def _data(feed: str) -> Column:
-    """The feed's days or elements, or null when its data is absent or of the wrong kind."""
-    key, kind = DATA_KEYS[feed]
-    return F.when(_parsed("map<string,string>").isNotNull(), _parsed(f"struct<`{key}`: {kind}>")[key])
+BODY = f"struct<`{FX_SERIES}`: map<string,string>, `{EQUITY_SERIES}`: map<string,string>, `{LISTING_DATA}`: array<string>>"
+ITEM = f"`{CLOSE_FIELD}` string, code string, close_date string, close_price string, symbol string, quote string"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _typed(raw: Column, fields: str) -> Column:
@@ -49,79 +28,85 @@ def _typed(raw: Column, fields: str) -> Column:
     return F.from_json(raw, fields, STRICT)
 
 
-def with_reason(feed_responses: DataFrame) -> DataFrame:
-    """Adds ``reason``: null for a usable response, else why it cannot yield quotes."""
-    has_data = F.lit(False)
-    for feed in DATA_KEYS:
-        has_data = has_data | ((F.col("feed") == feed) & _data(feed).isNotNull())
+def read_bodies(feed_responses: DataFrame) -> DataFrame:
+    """Adds ``reason``, null for a usable response, and ``items``, its quotes as ``(day, item)`` with raw JSON text.
+
+    The body is read as the first of two elements of an array, so that text behind the object
+    counts as malformed. ``day`` is set for the daily series only.
+    """
+    feed, body = F.col("feed"), F.col("parsed")
+
+    def days(key: str) -> Column:
+        return F.transform(F.map_entries(body[key]), lambda e: F.struct(e["key"].alias("day"), e["value"].alias("item")))
+
+    elements = F.transform(body[LISTING_DATA], lambda e: F.struct(F.lit(None).cast("string").alias("day"), e.alias("item")))
     reason = (
         F.when(F.col("body").isNull() | ~F.col("body").rlike(r"\S"), F.lit("missing"))
-        .when(_parsed("map<string,string>").isNull(), F.lit("malformed"))
-        .when(~has_data, F.lit("unexpected"))
+        .when(body.isNull(), F.lit("malformed"))
+        .when(F.col("items").isNull(), F.lit("unexpected"))
+    )
+    return (
+        feed_responses.withColumn("whole", F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), f"array<{BODY}>", STRICT))
+        .withColumn("parsed", F.when(F.size("whole") == 2, F.get("whole", F.lit(0))))
+        .withColumn("items", F.when(feed == "fx", days(FX_SERIES)).when(feed == "foreign", days(EQUITY_SERIES)).when(
+            feed.isin("local", "crypto"), elements))
+        .withColumn("reason", reason)
+        .drop("whole", "parsed")
     )
-    return feed_responses.withColumn("reason", reason)
 
 
 def rejected_payloads(feed_responses: DataFrame) -> DataFrame:
     """Responses that are missing, malformed or lack their feed's data, with the reason."""
-    return with_reason(feed_responses).filter(F.col("reason").isNotNull()).select(
-        "feed", "symbol", "fetched_at", "reason"
-    )
+    return read_bodies(feed_responses).filter(F.col("reason").isNotNull()).select("feed", "symbol", "fetched_at", "reason")
 
 
-def _daily_series(feed_responses: DataFrame, feed: str) -> DataFrame:
+def quotes(feed_responses: DataFrame, currency: str = "AUD") -> DataFrame:
+    """Every quote of every usable response: ``feed, symbol, fetched_at, place, code, date, price``.
+
+    ``place`` counts a response's quotes from 1; a row with place 0 and no quote stands for the
+    response itself. ``code`` is the requested symbol, or the element's own for the ``local`` and
+    ``crypto`` feeds; ``price`` is as quoted, for coins in ``currency``. A ``local`` date is the
+    exchange's own day, the first ten characters as written, since converting the timestamp to
+    UTC would move it back a day. Days of a series that are no dates are skipped.
+    """
+    feed, item = F.col("feed"), F.col("item")
+    coin = _typed(_typed(item["quote"], "map<string,string>")[currency], "price string")["price"]
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("day"), F.lit(None).cast("string").alias("item")))
     return (
-        feed_responses.filter(F.col("feed") == feed)
-        .select("symbol", "fetched_at", F.explode(_data(feed)).alias("day", "bar"))
+        read_bodies(feed_responses).filter(F.col("reason").isNull())
+        .select("feed", "symbol", "fetched_at", F.posexplode(F.concat(itself, "items")).alias("place", "quote"))
+        .select("feed", "symbol", "fetched_at", "place", "quote.day", _typed(F.col("quote.item"), ITEM).alias("item"))
         .select(
-            "symbol",
-            "fetched_at",
-            F.try_to_date("day", "yyyy-MM-dd").alias("date"),
-            to_number(_typed(F.col("bar"), f"`{CLOSE_FIELD}` string")[CLOSE_FIELD]).alias("close"),
+            "feed", "symbol", "fetched_at", "place",
+            F.when(feed == "local", item["code"]).when(feed == "crypto", item["symbol"]).otherwise(F.col("symbol")).alias("code"),
+            F.try_to_date(F.when(feed == "local", F.substring(item["close_date"], 1, 10)).otherwise(F.col("day")), "yyyy-MM-dd").alias("date"),
+            to_number(F.when(feed == "local", item["close_price"]).when(feed == "crypto", coin).otherwise(item[CLOSE_FIELD])).alias("price"),
         )
-        .filter(F.col("date").isNotNull())
+        .filter((F.col("place") == 0) | F.col("date").isNotNull() | feed.isin("local", "crypto"))
     )
 
 
+def _of(feed_responses: DataFrame, feed: str, currency: str = "AUD") -> DataFrame:
+    return quotes(feed_responses.filter(F.col("feed") == feed), currency).filter("place > 0")
+
+
 def parse_fx_daily(feed_responses: DataFrame) -> DataFrame:
     """One row per quoted day of each AUD/USD daily-series response (USD per AUD)."""
-    return _daily_series(feed_responses, "fx")
+    return _of(feed_responses, "fx").select("symbol", "fetched_at", "date", F.col("price").alias("close"))
 
 
 def parse_equity_daily(feed_responses: DataFrame) -> DataFrame:
     """One row per quoted day of each foreign-share response, tagged with its symbol (USD)."""
-    return _daily_series(feed_responses, "foreign")
+    return _of(feed_responses, "foreign").select("symbol", "fetched_at", "date", F.col("price").alias("close"))
 
 
 def parse_exchange_prices(feed_responses: DataFrame) -> DataFrame:
-    """Code, exchange-local close date and AUD close of each local-exchange element.
-
-    The date is the first ten characters of ``close_date`` as written; converting
-    the timestamp to UTC would move it back a day.
-    """
-    return (
-        feed_responses.filter(F.col("feed") == "local")
-        .select("symbol", "fetched_at", F.explode(_data("local")).alias("e"))
-        .select("symbol", "fetched_at", _typed(F.col("e"), "code string, close_date string, close_price string").alias("e"))
-        .select(
-            "symbol",
-            "fetched_at",
-            F.col("e.code").alias("code"),
-            F.try_to_date(F.substring("e.close_date", 1, 10), "yyyy-MM-dd").alias("close_date"),
-            to_number(F.col("e.close_price")).alias("close_price"),
-        )
+    """Code, exchange-local close date and AUD close of each local-exchange element."""
+    return _of(feed_responses, "local").select(
+        "symbol", "fetched_at", "code", F.col("date").alias("close_date"), F.col("price").alias("close_price")
     )
 
 
 def parse_crypto_listings(feed_responses: DataFrame, currency: str = "AUD") -> DataFrame:
     """One row per listed coin of each crypto listing, with its price in ``currency``."""
-    return (
-        feed_responses.filter(F.col("feed") == "crypto")
-        .select("fetched_at", F.explode(_data("crypto")).alias("e"))
-        .select("fetched_at", _typed(F.col("e"), "symbol string, quote string").alias("e"))
-        .select(
-            "fetched_at",
-            F.col("e.symbol").alias("symbol"),
-            to_number(_typed(_typed(F.col("e.quote"), "map<string,string>")[currency], "price string")["price"]).alias("price"),
-        )
-    )
+    return _of(feed_responses, "crypto", currency).select("fetched_at", F.col("code").alias("symbol"), "price")

@@ -10,15 +10,18 @@ where it stopped and a replayed micro-batch is harmless:
   state, which makes arrival order irrelevant; the board is assembled from those
   maxima each micro-batch. Rejected responses go to an append-only quarantine.
 * ``history refresh``: every micro-batch names the portfolios whose inputs changed
-  (all of them when prices change); their hash buckets are recomputed from the
-  complete tables and written as a new version of just those buckets.
+  (all of them when prices change); only these are recomputed from the complete
+  tables and written.
 
-Outputs are versioned (see :mod:`folio.sinks.versioned`), so a retried batch
-writes a newer version instead of deleting anything.
+Positions and histories are tables kept by key (see :mod:`folio.sinks.versioned`): a batch
+writes the holdings or portfolios that changed, nothing else. A retried batch writes the
+same rows again as the newest ones.
 """
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,10 @@ from folio import schemas
 from folio.config import DEFAULT, ReportConfig
 from folio.functions.columns import is_not, sum_qty, utc_day
 from folio.operators import pricing as Q
-from folio.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA
+from folio.operators.history import HISTORY_SCHEMA
+from folio.operators.positions import HOLDING
 from folio.session import materialize
-from folio.sinks.versioned import read_current, version_label, write_version
+from folio.sinks.versioned import compact, merge_version, read_current, write_version
 from folio.sources import feeds
 from folio.sources.tables import Tables
 
@@ -80,21 +84,25 @@ def ledger_positions(ledger: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
 def run_ledger_positions(
     spark: SparkSession, ledger_path: str, out_dir: str, checkpoint_dir: str, max_files: int | None = None
 ) -> DataFrame:
-    """Process every ledger file landed so far, then return the current positions."""
+    """Process every ledger file landed so far, then return the current positions.
+
+    Each batch writes only the holdings with new entries.
+    """
     positions = ledger_positions(read_stream(spark, ledger_path, schemas.LEDGER, max_files))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, out_dir, version_label(batch_id))
+        merge_version(batch, out_dir, HOLDING)
 
     query = (
-        positions.writeStream.outputMode("complete")
+        positions.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return read_current(spark, out_dir, POSITION_SCHEMA)
+    compact(spark, out_dir, POSITION_SCHEMA, HOLDING)
+    return read_current(spark, out_dir, POSITION_SCHEMA, HOLDING)
 
 
 # Price board ---------------------------------------------------------------------
@@ -119,7 +127,7 @@ def run_price_board(
     ``as_of`` defaults to the UTC day of the newest response seen so far.
     """
     responses = read_stream(spark, feeds_path, schemas.FEED_RESPONSES, max_files)
-    rejected = feeds.with_reason(responses).filter(F.col("reason").isNotNull()).select(
+    rejected = feeds.read_bodies(responses).filter(F.col("reason").isNotNull()).select(
         "feed", "symbol", "fetched_at", "reason"
     )
     quarantine = (
@@ -145,7 +153,7 @@ def run_price_board(
         best, when = materialize(best), as_of
         if when is None:
             when = best.filter(F.col("kind") == "fetch").select(utc_day("best.fetched_at")).scalar()
-        write_version(Q.price_board(best, asset_info, when, cfg), f"{out_dir}/board", version_label(batch_id))
+        write_version(Q.price_board(best, asset_info, when, cfg), f"{out_dir}/board")
 
     board = (
         state.writeStream.outputMode("complete")
@@ -169,8 +177,26 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 PORTFOLIO_TABLES = ("ledger", "bank_balances", "loan_balances", "portfolio_settings")
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("portfolio_id"), F.lit(n)).cast("int")
+def refresh_history(t: Tables, out_dir: str, changed: DataFrame | None = None, cfg: ReportConfig = DEFAULT) -> None:
+    """Recompute the stored history of the ``changed`` portfolios (``portfolio_id``), or of all.
+
+    ``t`` holds the complete tables. Rows of other portfolios are neither computed nor written;
+    a changed portfolio without rows left loses its stored ones.
+    """
+    from folio.plans.jobs import history_of
+
+    if changed is None:
+        write_version(history_of(t, cfg), out_dir)
+        return
+    changed = materialize(changed.select("portfolio_id").distinct())
+    if not changed.isEmpty():
+        own = {name: getattr(t, name).join(changed, "portfolio_id", "left_semi") for name in PORTFOLIO_TABLES}
+        merge_version(history_of(dataclasses.replace(t, **own), cfg), out_dir, ["portfolio_id"], changed)
+
+
+def stored_history(spark: SparkSession, out_dir: str, newest_as: str | None = None) -> DataFrame:
+    """The stored history; ``newest_as`` names a column that is true for rows of the last refresh."""
+    return read_current(spark, out_dir, HISTORY_SCHEMA, ["portfolio_id"], newest_as)
 
 
 def run_history_refresh(
@@ -178,18 +204,14 @@ def run_history_refresh(
     paths: dict[str, str],
     out_dir: str,
     checkpoint_dir: str,
-    buckets: int = 64,
     max_files: int | None = None,
     cfg: ReportConfig = DEFAULT,
 ) -> DataFrame:
     """Keep the net-worth history current as input files land; return the current table.
 
     ``paths`` maps every input table name to its landing folder or file. A change
-    to a portfolio's rows recomputes its whole bucket of portfolios; a change to
-    prices recomputes every bucket.
+    to a portfolio's rows recomputes that portfolio; a change to prices recomputes all.
     """
-    from folio.plans.jobs import history_of
-
     signals = None
     for name in PORTFOLIO_TABLES:
         part = read_stream(spark, paths[name], schemas.TABLES[name], max_files).select(
@@ -202,23 +224,11 @@ def run_history_refresh(
     signals = signals.unionByName(prices)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.select(F.when(F.col("all"), F.lit(-1)).otherwise(_bucket(buckets)).alias("bucket")).distinct())
+        changed = materialize(batch.distinct())
         if changed.isEmpty():
             return
-        every = changed.filter(F.col("bucket") == -1).count() > 0
-        static = {name: spark.read.schema(schemas.TABLES[name]).parquet(paths[name]) for name in schemas.TABLES}
-        if not every:
-            for name in PORTFOLIO_TABLES:
-                static[name] = static[name].withColumn("bucket", _bucket(buckets)).join(
-                    F.broadcast(changed), "bucket", "left_semi"
-                ).drop("bucket")
-        history = history_of(Tables(**static), cfg).withColumn("bucket", _bucket(buckets))
-        # A row without a portfolio marks each recomputed bucket, also one that is now empty.
-        done = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-        if not every:
-            done = done.join(F.broadcast(changed), "bucket", "left_semi")
-        marked = history.unionByName(done, allowMissingColumns=True).repartition("bucket")
-        write_version(marked, out_dir, version_label(batch_id), bucket_col="bucket")
+        t = Tables(**{name: spark.read.schema(schemas.TABLES[name]).parquet(paths[name]) for name in schemas.TABLES})
+        refresh_history(t, out_dir, None if not changed.where("all").isEmpty() else changed, cfg)
 
     query = (
         signals.writeStream.foreachBatch(refresh)
@@ -227,4 +237,5 @@ def run_history_refresh(
         .start()
     )
     _run(query)
-    return read_current(spark, out_dir, HISTORY_SCHEMA, bucketed=True).where("portfolio_id IS NOT NULL").select(*HISTORY_COLUMNS)
+    compact(spark, out_dir, HISTORY_SCHEMA, ["portfolio_id"])
+    return stored_history(spark, out_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from folio.operators.quality import ledger_corrections
 from folio.plans import jobs, reports
 from folio.sinks.csv_reports import read_csv_report, write_csv_report
-from folio.sinks.versioned import read_current, version_label, write_version
+from folio.sinks.versioned import read_current, write_version
 from tests.conftest import D, M, make_tables
 
 
@@ -42,11 +42,12 @@ def test_names_survive_a_standard_csv_reader(spark, tmp_path):
     assert sorted(read) == sorted(names)
 
 
-def test_a_new_checkpoint_continues_the_same_output(spark, tmp_path):
+def test_the_newest_version_is_read(spark, tmp_path):
     out = str(tmp_path)
-    for batch, value in ((7, 11), (0, 111)):  # the second run numbers its batches from 0 again
-        write_version(spark.range(value, value + 1), out, version_label(batch))
-    assert [r.id for r in read_current(spark, out, "id long").collect()] == [111]
+    assert read_current(spark, out, "id long").collect() == []
+    for value in (7, 11, 111):
+        write_version(spark.range(value, value + 1), out)
+        assert [r.id for r in read_current(spark, out, "id long").collect()] == [value]
 
 
 def test_loan_free_snapshot_differs_only_by_interest(spark, data_dir, tmp_path):

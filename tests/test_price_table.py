@@ -36,7 +36,7 @@ def test_table_keeps_all_boards_and_reports_read_it(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     t = load_tables(spark, root)
     prices = streams.accumulated_prices(spark, root, str(tmp_path / "prices"))
-    days = [r.date for r in price_table.run_days(t.feed_responses).collect()]
+    days = [r.date for r in price_table.run_days(Q.quote_candidates(t.feed_responses)).collect()]
     want = _rows(t.asset_values)
     for day in sorted(days)[-2:] + sorted(days)[:1]:
         known = t.feed_responses.where(utc_day("fetched_at") <= F.lit(day))

@@ -69,10 +69,10 @@ def test_history_refresh_after_restart(spark, data_dir):
         else:
             _land(df, paths[name], 1)
     globs = {name: _glob(p) for name, p in paths.items()}
-    incremental.run_history_refresh(spark, globs, out, checkpoint, buckets=8)
+    incremental.run_history_refresh(spark, globs, out, checkpoint)
     for name, df in frames.items():
         if "date" in df.columns:
             _land(df.filter("date >= DATE'2021-07-01' OR date IS NULL"), paths[name], 2)
-    got = incremental.run_history_refresh(spark, globs, out, checkpoint, buckets=8)
+    got = incremental.run_history_refresh(spark, globs, out, checkpoint)
     want = history_of(t)
     assert compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
