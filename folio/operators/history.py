@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.config import DEFAULT, ReportConfig
-from folio.functions.columns import growth_curve, qty_or_zero, safe_divide, times
+from folio.functions.columns import growth_curve, safe_divide, times
 from folio.operators.positions import CONFIG_COLUMNS
+from folio.schemas import SUM_MONEY
 
 KEY = ["portfolio_id", "date"]
 
@@ -38,30 +39,24 @@ def cash_totals(bank_balances: DataFrame) -> DataFrame:
     )
 
 
-def _priced_trades(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Buys, sells and sale proceeds per (portfolio, date, name), worth at the same-day price.
+def _priced_trades(entries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Buys, sells and sale proceeds of ``daily_entries``, worth at the same-day price.
 
-    Entries are netted per name and day before the price lookup, so the join sees
-    one row per (portfolio, date, name). An unpriced trade is worth 0 but keeps its
-    date.
+    An unpriced trade is worth 0 but keeps its date.
     """
-    trades = (
-        ledger.filter(F.col("date").isNotNull() & F.col("txn_type").isin(*cfg.contribution_types))
-        .groupBy("portfolio_id", "date", "name")
-        .agg(F.sum("qty").alias("qty"))
-    )
+    trades = entries.filter(F.col("date").isNotNull() & F.col("traded").isNotNull()).select(*KEY, "name", "traded")
     return trades.join(prices, ["date", "name"], "left").select(
-        *KEY, F.coalesce(times("qty", "unit_price"), F.lit(0.0)).alias("worth")
+        *KEY, F.coalesce(times("traded", "unit_price"), F.lit(0.0)).alias("worth")
     )
 
 
-def daily_contributions(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def daily_contributions(entries: DataFrame, prices: DataFrame) -> DataFrame:
     """Money put in per portfolio and day: buys, sells and proceeds at same-day prices."""
-    return _priced_trades(ledger, prices, cfg).groupBy(*KEY).agg(F.sum("worth").alias("contributed"))
+    return _priced_trades(entries, prices).groupBy(*KEY).agg(F.sum("worth").alias("contributed"))
 
 
-def cumulative_contributions(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return daily_contributions(ledger, prices, cfg).select(
+def cumulative_contributions(entries: DataFrame, prices: DataFrame) -> DataFrame:
+    return daily_contributions(entries, prices).select(
         *KEY, F.sum("contributed").over(_running()).alias("contributions")
     )
 
@@ -77,23 +72,23 @@ def _shape(df: DataFrame, kind: str, amount=None, value=None, name=None, cls=Non
         F.lit(kind).alias("kind"),
         typed(name, "string").alias("name"),
         typed(cls, "string").alias("account_class"),
-        typed(amount, "decimal(18,8)").alias("amount"),
+        typed(amount, SUM_MONEY).alias("amount"),
         typed(value, "double").alias("value"),
     )
 
 
-def _stacked(ledger, prices, bank_balances, values, loan_balances, cfg: ReportConfig) -> DataFrame:
+def _stacked(entries, prices, bank_balances, values, loan_balances, cfg: ReportConfig) -> DataFrame:
     """Every row-level input of the history in one shape, tagged with its kind."""
     parts = [
         _shape(bank_balances, "bank", amount=F.col("amount")),
-        _shape(_priced_trades(ledger, prices, cfg), "trade", value=F.col("worth")),
+        _shape(_priced_trades(entries, prices), "trade", value=F.col("worth")),
         _shape(values, "value", value=F.col("market_value"), name=F.col("name"), cls=F.col("account_class")),
     ]
     if loan_balances is not None:
         parts.append(_shape(loan_balances, "loan", amount=F.col("amount")))
         if cfg.interest_type is not None:
-            interest = ledger.filter((F.col("txn_type") == cfg.interest_type) & F.col("date").isNotNull())
-            parts.append(_shape(interest, "interest", amount=qty_or_zero("qty")))
+            interest = entries.filter(F.col("interest").isNotNull() & F.col("date").isNotNull())
+            parts.append(_shape(interest, "interest", amount=F.col("interest")))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
@@ -101,7 +96,7 @@ def _stacked(ledger, prices, bank_balances, values, loan_balances, cfg: ReportCo
 
 
 def report_frame(
-    ledger: DataFrame,
+    entries: DataFrame,
     prices: DataFrame,
     bank_balances: DataFrame,
     values: DataFrame,
@@ -111,7 +106,7 @@ def report_frame(
 ) -> DataFrame:
     """All daily series of each portfolio merged on one set of dates.
 
-    Bank rows, priced trades, market values, loan balances and interest entries
+    Bank rows, the priced trades of ``entries`` (see ``daily_entries``), market values, loan balances and interest entries
     are stacked and reduced by one aggregate per (portfolio, date), partially on
     each partition before the shuffle. Carries the forward-filled timeline columns
     (``cash_accounts``, ``contributions``, ``owed_cash``, null off the timeline),
@@ -147,7 +142,7 @@ def report_frame(
     if with_interest:
         daily.append((-total("interest", "amount")).alias("interest_day"))
     merged = (
-        _stacked(ledger, prices, bank_balances, values, loan_balances, cfg)
+        _stacked(entries, prices, bank_balances, values, loan_balances, cfg)
         .groupBy(*KEY)
         .agg(*daily)
         .join(config.select(*CONFIG_COLUMNS), "portfolio_id", "left")

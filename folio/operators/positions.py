@@ -16,57 +16,66 @@ bounded by the number of days, never by the number of ledger rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT, ReportConfig
-from folio.functions.columns import growth_curve, is_not, latest_date, sum_qty, times
+from folio.functions.columns import growth_curve, is_not, latest_date, qty_or_zero, times
 from folio.schemas import SUM_MONEY
 
 HOLDING = ["portfolio_id", "name", "account_class", "unit_type"]
 
 
-def running_positions(ledger: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Net change per holding and day, and the running position ``qty_cum``.
+def daily_entries(ledger: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The ledger folded to one row per portfolio, day and holding, with all that histories read of it.
 
-    Rows with a null date or holding key are dropped (``ledger_quarantine`` lists
-    them). Loan interest is excluded unless ``cfg.interest_type`` is None.
+    ``qty`` nets the entries that change a position: all but loan interest, or all if
+    ``cfg.interest_type`` is None. ``traded`` nets buys, sells and sale proceeds, ``interest``
+    the loan interest. Each is null without such an entry. Entries that lack a date or a part
+    of the holding's key are kept under null: some still count as trades or name a portfolio.
     """
-    rows = ledger.filter(
-        F.col("date").isNotNull()
-        & F.col("name").isNotNull()
-        & F.col("account_class").isNotNull()
-        & F.col("unit_type").isNotNull()
+    kind = F.col("txn_type")
+    moves = F.lit(True) if cfg.interest_type is None else is_not("txn_type", cfg.interest_type)
+
+    def net(entries) -> Column:
+        return F.sum(F.when(entries, qty_or_zero())).cast(SUM_MONEY)
+
+    return ledger.groupBy(*HOLDING, "date").agg(
+        net(moves).alias("qty"),
+        net(kind.isin(*cfg.contribution_types)).alias("traded"),
+        net(kind == F.lit(cfg.interest_type)).alias("interest"),
     )
-    if cfg.interest_type is not None:
-        rows = rows.filter(is_not("txn_type", cfg.interest_type))
-    daily = rows.groupBy(*HOLDING, "date").agg(sum_qty().alias("qty"))
+
+
+def running_positions(entries: DataFrame) -> DataFrame:
+    """Net change per holding and day, and the running position ``qty_cum``, from ``daily_entries``.
+
+    Entries with a null date or holding key are dropped (``ledger_quarantine`` lists them).
+    """
+    rows = entries.dropna(subset=[*HOLDING, "date", "qty"])
     running = Window.partitionBy(*HOLDING).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("qty_cum", F.sum("qty").over(running).cast(SUM_MONEY)).select(
+    return rows.withColumn("qty_cum", F.sum("qty").over(running).cast(SUM_MONEY)).select(
         "portfolio_id", "date", "name", "account_class", "unit_type", "qty", "qty_cum"
     )
 
 
 def portfolio_config(
-    ledger: DataFrame,
+    entries: DataFrame,
     bank_balances: DataFrame,
-    loan_balances: DataFrame,
+    loan_balances: DataFrame | None,
     portfolio_settings: DataFrame,
     positions: DataFrame,
     cfg: ReportConfig = DEFAULT,
 ) -> DataFrame:
-    """Report parameters of every known portfolio, settings first, then defaults.
+    """Report parameters of every portfolio in any of the tables, settings first, then defaults.
 
     ``calendar_start`` defaults to the portfolio's first position date. Also carries
     ``first_entry`` and ``last_entry``, the span of its position dates.
     """
-    ids = (
-        ledger.select("portfolio_id")
-        .unionByName(bank_balances.select("portfolio_id"))
-        .unionByName(loan_balances.select("portfolio_id"))
-        .unionByName(portfolio_settings.select("portfolio_id"))
-        .distinct()
-    )
+    tables = [t for t in (entries, bank_balances, loan_balances, portfolio_settings) if t is not None]
+    ids = reduce(DataFrame.unionByName, (t.select("portfolio_id") for t in tables)).distinct()
     spans = positions.groupBy("portfolio_id").agg(
         F.min("date").alias("first_entry"), F.max("date").alias("last_entry")
     )
@@ -114,13 +123,23 @@ def _outside_entry_days(positions: DataFrame, config: DataFrame, latest) -> Data
     )
 
 
-def holding_calendar(positions: DataFrame, config: DataFrame, prices: DataFrame) -> DataFrame:
-    """Report days per portfolio: calendar start through L, plus entry days outside."""
+def _day(value) -> Column:
+    return F.lit(value).cast("date")
+
+
+def _between(days: DataFrame, start, end) -> DataFrame:
+    return days.filter((F.col("date") >= F.coalesce(_day(start), F.col("date"))) & (F.col("date") <= F.coalesce(_day(end), F.col("date"))))
+
+
+def holding_calendar(positions: DataFrame, config: DataFrame, prices: DataFrame, start=None, end=None) -> DataFrame:
+    """Report days per portfolio: calendar start through L, plus entry days outside.
+
+    With ``start`` or ``end`` only days from or until then are made.
+    """
     latest = latest_date(prices)
-    in_range = config.filter(
-        F.col("calendar_start").isNotNull() & (F.col("calendar_start") <= latest)
-    ).select("portfolio_id", F.explode(F.sequence("calendar_start", latest)).alias("date"))
-    outside = _outside_entry_days(positions, config, latest).select("portfolio_id", "date")
+    days = _days(F.greatest("calendar_start", _day(start)), F.least(latest, _day(end)))
+    in_range = config.filter(F.col("calendar_start").isNotNull() & latest.isNotNull()).select("portfolio_id", F.explode(days).alias("date"))
+    outside = _between(_outside_entry_days(positions, config, latest).select("portfolio_id", "date"), start, end)
     return in_range.unionByName(outside)
 
 
@@ -143,27 +162,29 @@ def _on_entry_days(rows: DataFrame, positions: DataFrame, config: DataFrame, lat
     return rows.join(entry_days, ["portfolio_id", day], "left_semi")
 
 
-def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame) -> DataFrame:
+def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame, start=None, end=None) -> DataFrame:
     """Each holding's position on every report day from its first entry on.
 
     This is the dense form (holdings x days); reports value positions with
     :func:`market_values`, which never builds it. Days inside the calendar range
     need no check; outside it only the portfolio's entry days count, which are listed
     once per portfolio, so that an entry misdated by centuries adds only its own day.
+    ``start`` and ``end`` bound the days before they are made, so a week's report makes
+    seven rows per holding, however long its history is.
     """
     latest = latest_date(prices)
     iv = _intervals(positions, config).withColumn(
         "last", F.coalesce(F.date_sub("next_date", 1), F.greatest(latest, F.col("last_entry")))
     )
-    start, last, cal = F.col("date"), F.col("last"), F.col("calendar_start")
+    since, last, cal = F.col("date"), F.col("last"), F.col("calendar_start")
     inside = iv.select(
         *HOLDING,
         "qty_cum",
-        F.explode(_days(F.greatest(start, cal), F.when(latest.isNotNull(), F.least(last, latest)))).alias("day"),
+        F.explode(_days(F.greatest(since, cal, _day(start)), F.when(latest.isNotNull(), F.least(last, latest, _day(end))))).alias("day"),
     )
-    entry_days = _outside_entry_days(positions, config, latest).groupBy("portfolio_id").agg(F.collect_list("date").alias("days"))
+    entry_days = _between(_outside_entry_days(positions, config, latest), start, end).groupBy("portfolio_id").agg(F.collect_list("date").alias("days"))
     outside = iv.join(entry_days, "portfolio_id").select(
-        *HOLDING, "qty_cum", F.explode(F.filter("days", lambda d: (d >= start) & (d <= last))).alias("day")
+        *HOLDING, "qty_cum", F.explode(F.filter("days", lambda d: (d >= since) & (d <= last))).alias("day")
     )
     return inside.unionByName(outside).select(
         "portfolio_id", F.col("day").alias("date"), "name", "account_class", "unit_type", "qty_cum"

@@ -94,7 +94,7 @@ def value_changes(history: DataFrame) -> DataFrame:
 
 
 def deposit_benchmarks(
-    by_class: DataFrame, ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT
+    by_class: DataFrame, entries: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
     """What a portfolio's own deposits would be worth on each valuation date at fixed yearly growth.
 
@@ -102,7 +102,7 @@ def deposit_benchmarks(
     portfolio's first day, deposits add up in one running sum, which then grows to day t.
     """
     days = (
-        daily_contributions(ledger, prices, cfg).select("portfolio_id", "date", "contributed", F.lit(False).alias("valued"))
+        daily_contributions(entries, prices).select("portfolio_id", "date", "contributed", F.lit(False).alias("valued"))
         .unionByName(by_class.select("portfolio_id", "date", F.lit(0.0).alias("contributed"), F.lit(True).alias("valued")))
         .groupBy("portfolio_id", "date").agg(F.sum("contributed").alias("deposit"), F.max("valued").alias("valued"))
     )

@@ -31,6 +31,7 @@ from folio.sources.tables import Tables, load_tables
 @dataclasses.dataclass(frozen=True)
 class HistoryInputs:
     prices: DataFrame
+    entries: DataFrame
     positions: DataFrame
     config: DataFrame
     values: DataFrame
@@ -40,29 +41,21 @@ class HistoryInputs:
 def history_inputs(t: Tables, cfg: ReportConfig = DEFAULT, with_loans: bool = True) -> HistoryInputs:
     """The shared chain of the history reports.
 
-    Prices, positions and the portfolio parameters are read by several branches of
-    each report, so they are materialized once per run (see
-    :func:`folio.session.materialize`). Without loans (the loan-free report) interest
+    Prices, daily ledger entries, positions and the portfolio parameters are read by several
+    branches of each report, so they are materialized once per run (see
+    :func:`folio.session.materialize`); the ledger itself is scanned once. Without loans (the loan-free report) interest
     entries stay in the positions, where they become cash holdings, and no
     liabilities are read.
     """
     prices = materialize(_dedup(t.asset_values))
     position_cfg = cfg if with_loans else dataclasses.replace(cfg, interest_type=None)
-    positions = materialize(P.running_positions(t.ledger, position_cfg))
-    config = materialize(
-        P.portfolio_config(t.ledger, t.bank_balances, t.loan_balances, t.portfolio_settings, positions, position_cfg)
-    )
+    loans = t.loan_balances if with_loans else None
+    entries = materialize(P.daily_entries(t.ledger, position_cfg))
+    positions = materialize(P.running_positions(entries))
+    config = materialize(P.portfolio_config(entries, t.bank_balances, loans, t.portfolio_settings, positions, position_cfg))
     values = P.market_values(positions, config, prices)
-    frame = H.report_frame(
-        t.ledger,
-        prices,
-        t.bank_balances,
-        values,
-        config,
-        t.loan_balances if with_loans else None,
-        position_cfg,
-    )
-    return HistoryInputs(prices, positions, config, values, frame)
+    frame = H.report_frame(entries, prices, t.bank_balances, values, config, loans, position_cfg)
+    return HistoryInputs(prices, entries, positions, config, values, frame)
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
@@ -85,21 +78,22 @@ def price_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_positions(spark: SparkSession, root: str) -> DataFrame:
-    return P.running_positions(load_tables(spark, root).ledger)
+    return P.running_positions(P.daily_entries(load_tables(spark, root).ledger))
 
 
 def portfolio_config(spark: SparkSession, root: str) -> DataFrame:
     return history_inputs(load_tables(spark, root)).config.select(*P.CONFIG_COLUMNS)
 
 
-def holding_calendar(spark: SparkSession, root: str) -> DataFrame:
+def holding_calendar(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     h = history_inputs(load_tables(spark, root))
-    return P.holding_calendar(h.positions, h.config, h.prices)
+    return P.holding_calendar(h.positions, h.config, h.prices, start, end)
 
 
-def daily_holdings(spark: SparkSession, root: str) -> DataFrame:
+def daily_holdings(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Every holding's position on every report day, or on those from ``start`` to ``end``."""
     h = history_inputs(load_tables(spark, root))
-    return P.daily_holdings(h.positions, h.config, h.prices)
+    return P.daily_holdings(h.positions, h.config, h.prices, start, end)
 
 
 def market_values(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +177,7 @@ def cash_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_contributions(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return H.cumulative_contributions(t.ledger, _dedup(t.asset_values))
+    return H.cumulative_contributions(P.daily_entries(t.ledger), _dedup(t.asset_values))
 
 
 def savings_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -280,9 +274,8 @@ def holding_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def deposit_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     """Each portfolio's own deposits as if they had grown at fixed yearly rates."""
-    t = load_tables(spark, root)
-    h = history_inputs(t)
-    return R.deposit_benchmarks(P.value_by_class(h.values), t.ledger, h.prices)
+    h = history_inputs(load_tables(spark, root))
+    return R.deposit_benchmarks(P.value_by_class(h.values), h.entries, h.prices)
 
 
 # Ledger checks -------------------------------------------------------------------

@@ -1,10 +1,13 @@
 """One odd value in a price-service response costs only itself. All responses are made up for the test."""
 
 import datetime as dt
+import os
 
 import pytest
 
+from folio.operators import pricing
 from folio.sources import feeds
+from folio.sources.tables import load_tables
 from tests.conftest import make_tables
 
 T0 = dt.datetime(2020, 1, 2, 6)
@@ -32,7 +35,34 @@ def test_elements(spark):
     assert got == {None: None, "C": 5.0, "D": None}
 
 
+def test_one_absurd_price_stops_nothing(spark):
+    series = '{"Time Series (Daily)": {"2020-01-01": {"4. close": "%s"}}}'
+    body = ('{"data": [{"code": "BIG", "close_date": "2020-01-01", "close_price": 1e11}, {"code": "OK", "close_date": "2020-01-01", '
+            '"close_price": 5}, {"code": "UND", "close_price": 7}, {"code": "NIL", "close_date": "2020-01-01", "close_price": null}]}')
+    rows = [("local", None, T0, body), ("foreign", "USB", T0, series % "6e9"), ("foreign", "USD", T0, series % "4e9"),
+            ("fx", "AUDUSD", T0, '{"Time Series FX (Daily)": {"2020-01-01": {"4. close": "0.5"}, "2020-01-02": {"4. close": "-"}}}'),
+            ("crypto", None, T0, '{"data": [{"symbol": "C", "quote": {"AUD": {"price": -3e10}}}, {"symbol": "D", "quote": {}}]}')]
+    names = ["BIG", "OK", "UND", "NIL"]
+    t = make_tables(spark, feed_responses=rows, asset_info=[(n, n, "ASX", None) for n in names],
+                    asset_values=[(T0.date(), "BIG", 9), (T0.date(), "OK", 9)])
+    got = sorted((r.feed, r.code, r.reason) for r in pricing.rejected_quotes(t.feed_responses).collect())
+    assert got == [
+        ("crypto", "C", "too_large"), ("crypto", "D", "no_price"), ("foreign", "USB", "too_large"), ("fx", "AUDUSD", "no_price"),
+        ("local", "BIG", "too_large"), ("local", "NIL", "no_price"), ("local", "UND", "no_date"),
+    ]
+    board = pricing.price_board(pricing.latest_quotes(pricing.quote_candidates(t.feed_responses)), t.asset_info, T0.date())
+    merged = {r.name: float(r.unit_price) for r in pricing.merge_board(t.asset_values, board).collect()}
+    assert merged == {"BIG": 9.0, "OK": 5.0, "cash": 1.0}
+
+
+def test_quotes_come_from_one_scan(spark, data_dir):
+    responses = load_tables(spark, os.path.join(data_dir, "sf0.001")).feed_responses
+    plan = pricing.latest_quotes(pricing.quote_candidates(responses))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and plan.count("from_json([") <= 1
+
+
 @pytest.mark.parametrize("body, reason", [
+    ('{"data": [], "x": NaN}', "malformed"), ('{"data": [-Infinity]}', "malformed"), ('{"data": []}] junk', "malformed"),
     (None, "missing"), (" \n\t", "missing"), ('{"data": []} junk', "malformed"), ("{'data': []}", "malformed"),
     ('{"data": []}, {"data": []}', "malformed"), ("[1]", "malformed"), ('{"data": "[1,2]"}', "unexpected"),
     ('{"data": {}}', "unexpected"), ('{"data": null}', "unexpected"), ('{"data": []}', None), (' {"a": 1, "data": [1]}\n', None),
