@@ -3,6 +3,9 @@
 ``STAGES`` names each step with its function of ``(spark, docs, root)``: ``docs`` is what the
 step before has kept, ``root`` the folder of the other tables. All but the last return
 documents with the columns they came with. ``run`` applies them to ``documents``.
+
+Documents with null or empty text are not good and go first. Rows with one ``doc_id`` stay or
+go together; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,20 +31,23 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = simhash_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    leaks = benchmark_overlaps(docs, read(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_overlaps(docs, read(spark, root, "benchmark")).select(F.col("doc_id").alias("leaking_id")).distinct()
+    return docs.join(leaks, docs["doc_id"] == leaks["leaking_id"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces every secret by its kind, and counts the characters anew."""
-    marked = with_python(docs).withColumn("_secrets", secret_spans(F.col("text")))
-    clean = marked.withColumn("text", redacted(F.col("text"), F.col("_secrets"))).select(docs.columns)
+    found = "secrets"
+    while found in docs.columns:
+        found += "_"
+    marked = with_python(docs).withColumn(found, secret_spans(F.col("text")))
+    clean = marked.withColumn("text", redacted(F.col("text"), F.col(found))).drop(found)
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 

@@ -1,6 +1,6 @@
 """Quality classifier by compression.
 
-Zstandard dictionaries are made of text labelled good and of text labelled bad. Text like
+Zstandard dictionaries are trained on text labelled good and on text labelled bad. Text like
 the good examples compresses better with theirs, so the normalised difference of the two
 compressed sizes tells which it resembles. Each text is compared in two views: as it is,
 and as its shape, where runs of letters are one letter, which shows layout, shouting and
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from folio.llm.tables import with_python
 
-EXCERPT = 1500  # characters of each example that go into a dictionary
 UPPER, LOWER = re.compile(b"[A-Z]+"), re.compile(b"[a-z]+")
 NOT_ASCII = bytes(range(128, 256))
 
@@ -34,16 +33,24 @@ def _shape(text: str) -> bytes:
 
 @dataclass(frozen=True)
 class View:
-    """How to write a text, the bytes compressed at a time, and those of a dictionary and of one example."""
+    """How to write a text, the bytes compressed at a time, and the most that a dictionary has."""
 
     write: Callable[[str], bytes]
     block: int
     dictionary: int
-    example: int
 
 
 # Short blocks: each meets the dictionary before the text's own repeats outweigh it.
-VIEWS = (View(str.encode, 1500, 110_000, 600), View(_shape, 500, 60_000, 600))
+VIEWS = (View(str.encode, 1500, 110_000), View(_shape, 500, 60_000))
+
+
+def trained(view: View, texts: list[str]) -> bytes:
+    """A dictionary of what is most common in all of ``texts``, or of them as they are if they fit."""
+    data = b"\n".join(map(view.write, texts))
+    if len(data) <= view.dictionary:
+        return data
+    blocks = [data[at : at + view.block] for at in range(0, len(data), view.block)]
+    return zstandard.train_dictionary(view.dictionary, blocks, k=200, d=8).as_bytes()
 
 
 @dataclass
@@ -53,6 +60,7 @@ class CompressionClassifier:
     examples: list[tuple[bytes, bytes]] = field(default_factory=list)
     center: np.ndarray | None = None
     scale: np.ndarray | None = None
+    limits: tuple[np.ndarray, np.ndarray] | None = None
     weights: np.ndarray | None = None
     prior: float = 0.5
 
@@ -80,13 +88,15 @@ class CompressionClassifier:
         return found
 
     def _terms(self, features: np.ndarray) -> np.ndarray:
-        x = (features - self.center) / self.scale
+        # Texts that the dictionaries know by heart lie far outside what the curve was fitted to.
+        x = (np.clip(features, *self.limits) - self.center) / self.scale
         first, second = np.triu_indices(x.shape[1])
         return np.hstack([np.ones((len(x), 1)), x, x[:, first] * x[:, second]])
 
     def calibrate(self, features: np.ndarray, good: np.ndarray) -> None:
         """Fits the probability of ``good`` by regularised logistic regression."""
         self.center, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-9
+        self.limits = features.min(axis=0), features.max(axis=0)
         terms = self._terms(features)
         self.weights = np.zeros(terms.shape[1])
         for _ in range(30):
@@ -114,7 +124,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, examples: int = 8000) ->
     """Learns from ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Uses at most ``examples`` labelled rows, half of them at most of either class: one half
-    for the dictionaries, the other to calibrate. Null labels and texts are left out. With
+    for the dictionaries, the other to calibrate, whole texts in both. Null labels and texts are left out. With
     no example of one class, every text scores the share of good labels, or 0.5.
     """
     with_python(docs)
@@ -124,15 +134,12 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, examples: int = 8000) ->
     sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(
         F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"  # at most `examples` rows
     ).withColumn("half", F.pmod(F.shiftright(order, 8), F.lit(2)))
-    shown = sample.where("half = 0").select("doc_id", "good", F.substring("text", 1, EXCERPT).alias("text"))
+    shown = sample.where("half = 0").select("doc_id", "good", "text")
     rows = sorted(shown.collect(), key=lambda r: (r.doc_id, r.text))
     texts = [[r.text for r in rows if r.good == q] for q in (0, 1)]
     if not all(texts):
         return CompressionClassifier(prior=len(texts[1]) / len(rows) if rows else 0.5)
-    model = CompressionClassifier([
-        tuple(b"\n".join(view.write(t)[: view.example] for t in side)[-view.dictionary :] for side in texts)
-        for view in VIEWS
-    ])
+    model = CompressionClassifier([tuple(trained(view, side) for side in texts) for view in VIEWS])
     features = F.pandas_udf(lambda batch: pd.Series([model.features(t) for t in batch]), "array<double>")
     fitted = sample.where("half = 1").select("good", features("text").alias("x")).toPandas()
     if len(fitted):

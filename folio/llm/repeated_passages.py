@@ -76,10 +76,12 @@ def without_repeats(docs: DataFrame, least_words: int = 20, changed_only: bool =
             F.sort_array(F.collect_set("source")).alias("copies_of"),
         )
     )
+    # The places left are found by hashing, not by searching all that is gone for each sentence.
+    left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")
     return _split(docs).join(gone, "doc_id", "inner" if changed_only else "left").select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.array_join("parts", "")).otherwise(
-            F.array_join(F.filter("parts", lambda s, i: ~F.array_contains("gone", i)), "")
+            F.array_join(F.transform(left, lambda i: F.get("parts", i)), "")
         ).alias("text"),
         F.size("parts").alias("n_sentences"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
