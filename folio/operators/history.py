@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from folio.config import DEFAULT, ReportConfig
 from folio.functions.columns import growth_curve, safe_divide, times
 from folio.operators.positions import CONFIG_COLUMNS
+from folio.operators.prices import price_key
 from folio.schemas import SUM_MONEY
 
 KEY = ["portfolio_id", "date"]
@@ -45,7 +46,7 @@ def _priced_trades(entries: DataFrame, prices: DataFrame) -> DataFrame:
     An unpriced trade is worth 0 but keeps its date.
     """
     trades = entries.filter(F.col("date").isNotNull() & F.col("traded").isNotNull()).select(*KEY, "name", "traded")
-    return trades.join(prices, ["date", "name"], "left").select(
+    return trades.join(prices, price_key(prices, "date", "name"), "left").select(
         *KEY, F.coalesce(times("traded", "unit_price"), F.lit(0.0)).alias("worth")
     )
 
@@ -92,7 +93,7 @@ def _stacked(entries, prices, bank_balances, values, loan_balances, cfg: ReportC
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part)
-    return stacked
+    return stacked.filter(F.col("date").isNotNull())  # a row without a day belongs to no report date
 
 
 def report_frame(

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.config import DEFAULT, ReportConfig
-from folio.functions.columns import growth_curve, is_not, latest_date, qty_or_zero, times
+from folio.functions.columns import growth_curve, is_not, qty_or_zero, times
+from folio.operators.prices import price_key, with_latest
 from folio.schemas import SUM_MONEY
 
 HOLDING = ["portfolio_id", "name", "account_class", "unit_type"]
@@ -109,7 +110,7 @@ CONFIG_COLUMNS = [
 ]
 
 
-def _outside_entry_days(positions: DataFrame, config: DataFrame, latest) -> DataFrame:
+def _outside_entry_days(positions: DataFrame, config: DataFrame) -> DataFrame:
     """Entry days of each portfolio outside ``[calendar_start, L]``; usually very few.
 
     Without any price date (L null) the range is empty, so every entry day is outside.
@@ -117,8 +118,8 @@ def _outside_entry_days(positions: DataFrame, config: DataFrame, latest) -> Data
     return (
         positions.select("portfolio_id", "date")
         .distinct()
-        .join(config.select("portfolio_id", "calendar_start"), "portfolio_id")
-        .filter((F.col("date") < F.col("calendar_start")) | (F.col("date") > latest) | latest.isNull())
+        .join(config.select("portfolio_id", "calendar_start", "latest"), "portfolio_id")
+        .filter("date < calendar_start OR date > latest OR latest IS NULL")
         .select("portfolio_id", "date", F.lit(True).alias("is_entry_day"))
     )
 
@@ -136,10 +137,10 @@ def holding_calendar(positions: DataFrame, config: DataFrame, prices: DataFrame,
 
     With ``start`` or ``end`` only days from or until then are made.
     """
-    latest = latest_date(prices)
+    config, latest = with_latest(config, prices), F.col("latest")
     days = _days(F.greatest("calendar_start", _day(start)), F.least(latest, _day(end)))
     in_range = config.filter(F.col("calendar_start").isNotNull() & latest.isNotNull()).select("portfolio_id", F.explode(days).alias("date"))
-    outside = _between(_outside_entry_days(positions, config, latest).select("portfolio_id", "date"), start, end)
+    outside = _between(_outside_entry_days(positions, config).select("portfolio_id", "date"), start, end)
     return in_range.unionByName(outside)
 
 
@@ -147,7 +148,7 @@ def _intervals(positions: DataFrame, config: DataFrame) -> DataFrame:
     """Positions as ``[date, next_date)`` intervals, with the portfolio's calendar."""
     by_holding = Window.partitionBy(*HOLDING).orderBy("date")
     return positions.withColumn("next_date", F.lead("date").over(by_holding)).join(
-        config.select("portfolio_id", "calendar_start", "last_entry"), "portfolio_id"
+        config.select("portfolio_id", "calendar_start", "last_entry", "latest"), "portfolio_id"
     )
 
 
@@ -156,9 +157,9 @@ def _days(start, stop):
     return F.when(start <= stop, F.sequence(start, stop)).otherwise(F.array().cast("array<date>"))
 
 
-def _on_entry_days(rows: DataFrame, positions: DataFrame, config: DataFrame, latest, day: str) -> DataFrame:
+def _on_entry_days(rows: DataFrame, positions: DataFrame, config: DataFrame, day: str) -> DataFrame:
     """Rows whose ``day`` is one of the portfolio's entry days outside the calendar range."""
-    entry_days = _outside_entry_days(positions, config, latest).select("portfolio_id", F.col("date").alias(day))
+    entry_days = _outside_entry_days(positions, config).select("portfolio_id", F.col("date").alias(day))
     return rows.join(entry_days, ["portfolio_id", day], "left_semi")
 
 
@@ -172,7 +173,7 @@ def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame, s
     ``start`` and ``end`` bound the days before they are made, so a week's report makes
     seven rows per holding, however long its history is.
     """
-    latest = latest_date(prices)
+    config, latest = with_latest(config, prices), F.col("latest")
     iv = _intervals(positions, config).withColumn(
         "last", F.coalesce(F.date_sub("next_date", 1), F.greatest(latest, F.col("last_entry")))
     )
@@ -182,7 +183,7 @@ def daily_holdings(positions: DataFrame, config: DataFrame, prices: DataFrame, s
         "qty_cum",
         F.explode(_days(F.greatest(since, cal, _day(start)), F.when(latest.isNotNull(), F.least(last, latest, _day(end))))).alias("day"),
     )
-    entry_days = _between(_outside_entry_days(positions, config, latest), start, end).groupBy("portfolio_id").agg(F.collect_list("date").alias("days"))
+    entry_days = _between(_outside_entry_days(positions, config), start, end).groupBy("portfolio_id").agg(F.collect_list("date").alias("days"))
     outside = iv.join(entry_days, "portfolio_id").select(
         *HOLDING, "qty_cum", F.explode(F.filter("days", lambda d: (d >= since) & (d <= last))).alias("day")
     )
@@ -201,8 +202,10 @@ def _priced(intervals: DataFrame, prices: DataFrame) -> DataFrame:
         "month",
         F.explode(F.sequence(F.trunc("start", "month"), F.trunc(F.date_sub("end", 1), "month"), F.expr("INTERVAL 1 MONTH"))),
     )
-    priced = prices.select("name", F.col("date").alias("price_date"), F.trunc("date", "month").alias("month"), "unit_price")
-    return months.join(priced, ["name", "month"]).filter(
+    priced = prices.select(
+        *price_key(prices, "name"), F.col("date").alias("price_date"), F.trunc("date", "month").alias("month"), "unit_price"
+    )
+    return months.join(priced, price_key(prices, "name", "month")).filter(
         (F.col("price_date") >= F.col("start")) & (F.col("price_date") < F.col("end"))
     )
 
@@ -214,7 +217,7 @@ def market_values(positions: DataFrame, config: DataFrame, prices: DataFrame) ->
     interval inside ``[calendar_start, L]`` is valued on every price date; a part
     before the calendar start only on the portfolio's entry days.
     """
-    latest = latest_date(prices)
+    config, latest = with_latest(config, prices), F.col("latest")
     iv = _intervals(positions, config).filter(F.col("date") <= latest)
     end = F.least(F.coalesce("next_date", F.date_add(latest, 1)), F.date_add(latest, 1))
     cal = F.col("calendar_start")
@@ -222,7 +225,7 @@ def market_values(positions: DataFrame, config: DataFrame, prices: DataFrame) ->
     inside = iv.select(*keep, F.greatest("date", cal).alias("start"), end.alias("end"))
     before = iv.filter(F.col("date") < cal).select(*keep, F.col("date").alias("start"), F.least(end, cal).alias("end"))
     valued = _priced(inside.filter(F.col("start") < F.col("end")), prices).unionByName(
-        _on_entry_days(_priced(before.filter(F.col("start") < F.col("end")), prices), positions, config, latest, "price_date")
+        _on_entry_days(_priced(before.filter(F.col("start") < F.col("end")), prices), positions, config, "price_date")
     )
     return valued.select(
         "portfolio_id",

@@ -77,6 +77,15 @@ FEED_RESPONSES = T.StructType(
     ]
 )
 
+WORKBOOKS = T.StructType(
+    [
+        T.StructField("portfolio_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 TABLES = {
     "ledger": LEDGER,
     "asset_info": ASSET_INFO,

@@ -40,13 +40,15 @@ def read_bodies(feed_responses: DataFrame) -> DataFrame:
         return F.transform(F.map_entries(body[key]), lambda e: F.struct(e["key"].alias("day"), e["value"].alias("item")))
 
     elements = F.transform(body[LISTING_DATA], lambda e: F.struct(F.lit(None).cast("string").alias("day"), e.alias("item")))
+    whole = lambda kind: F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), f"array<{kind}>", STRICT)
+    # A body that breaks inside an array reads as one without the array; only a body without data is read again for that.
     reason = (
         F.when(F.col("body").isNull() | ~F.col("body").rlike(r"\S"), F.lit("missing"))
         .when(body.isNull(), F.lit("malformed"))
-        .when(F.col("items").isNull(), F.lit("unexpected"))
+        .when(F.col("items").isNull(), F.when(whole("map<string,string>").isNull(), F.lit("malformed")).otherwise(F.lit("unexpected")))
     )
     return (
-        feed_responses.withColumn("whole", F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), f"array<{BODY}>", STRICT))
+        feed_responses.withColumn("whole", whole(BODY))
         .withColumn("parsed", F.when(F.size("whole") == 2, F.get("whole", F.lit(0))))
         .withColumn("items", F.when(feed == "fx", days(FX_SERIES)).when(feed == "foreign", days(EQUITY_SERIES)).when(
             feed.isin("local", "crypto"), elements))

@@ -8,7 +8,7 @@ import pytest
 from folio.operators import pricing
 from folio.sources import feeds
 from folio.sources.tables import load_tables
-from tests.conftest import make_tables
+from tests.conftest import M, make_tables
 
 T0 = dt.datetime(2020, 1, 2, 6)
 
@@ -44,7 +44,7 @@ def test_one_absurd_price_stops_nothing(spark):
             ("crypto", None, T0, '{"data": [{"symbol": "C", "quote": {"AUD": {"price": -3e10}}}, {"symbol": "D", "quote": {}}]}')]
     names = ["BIG", "OK", "UND", "NIL"]
     t = make_tables(spark, feed_responses=rows, asset_info=[(n, n, "ASX", None) for n in names],
-                    asset_values=[(T0.date(), "BIG", 9), (T0.date(), "OK", 9)])
+                    asset_values=[(T0.date(), "BIG", M(9)), (T0.date(), "OK", M(9))])
     got = sorted((r.feed, r.code, r.reason) for r in pricing.rejected_quotes(t.feed_responses).collect())
     assert got == [
         ("crypto", "C", "too_large"), ("crypto", "D", "no_price"), ("foreign", "USB", "too_large"), ("fx", "AUDUSD", "no_price"),
