@@ -36,6 +36,7 @@ class ReportConfig:
     benchmark_rates: tuple[float, float] = (0.10, 0.05)
     loan_target_rates: tuple[float, float] = (0.07, 0.10)
     days_per_year: int = 365
+    growth_range: tuple[float, float] = (0.01, 11.0)  # yearly factors tried for a portfolio's deposits
 
     # Price services: which asset_info rows each feed prices.
     local_exchange: str = "ASX"

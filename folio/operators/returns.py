@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+import folio
 from folio.config import DEFAULT, ReportConfig
 from folio.functions.columns import growth_curve, is_not, latest_date, safe_divide, sum_qty, times
+from folio.functions.growth import growth_factor
 from folio.operators.history import daily_contributions
 from folio.operators.positions import HOLDING
 from folio.schemas import SUM_MONEY
-from folio.session import materialize
+from folio.session import materialize, ship_packages
 
 
 def _prices_in_force(days: DataFrame, prices: DataFrame) -> DataFrame:
@@ -60,6 +63,71 @@ def holding_returns(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DE
     )
 
 
+def realised_gains(ledger: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """What was gained each time units left a holding, the oldest units first.
+
+    One row per holding and day with units going out. Units that the holding doesn't have
+    are ``unmatched`` and earn nothing. Worth is the name's latest price until the day.
+
+    All units that a holding ever gets stand in one line, oldest first, and each sale takes the
+    next ones. Purchases and sales both mark where on the line they end, so the stretch between
+    two neighbouring marks belongs to one purchase and one sale.
+    """
+    qty = F.col("qty")
+    daily = materialize(
+        ledger.dropna(subset=[*HOLDING, "date"]).filter((F.col("name") != cfg.cash_name) & (qty != 0))
+        .groupBy(*HOLDING, "date")
+        .agg(
+            F.sum(F.greatest(qty, F.lit(0))).cast(SUM_MONEY).alias("came"),
+            F.sum(F.greatest(-qty, F.lit(0))).cast(SUM_MONEY).alias("went"),
+        )
+    )
+    by_day = Window.partitionBy(*HOLDING).orderBy("date")
+    until = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    # What has gone out in excess of all that came in, at its highest so far, was never matched.
+    flows = (
+        daily.join(_prices_in_force(daily.select("name", "date").distinct(), prices), ["name", "date"], "left")
+        # Sums are cut to their real size: on wider decimals, differences would lose digits.
+        .withColumns({f"all_{side}": F.sum(side).over(until).cast(SUM_MONEY) for side in ("came", "went")})
+        .withColumn("all_unmatched", F.max(F.greatest(F.col("all_went") - F.col("all_came"), F.lit(0))).over(until))
+        .withColumn("unmatched", F.col("all_unmatched") - F.lag("all_unmatched", 1).over(by_day))
+        .withColumn("unmatched", F.coalesce("unmatched", "all_unmatched"))
+    )
+    is_sale = F.col("is_sale")
+    marks = flows.withColumn("is_sale", F.explode(F.array(F.lit(False), F.lit(True)))).filter(
+        F.when(is_sale, F.col("went")).otherwise(F.col("came")) > 0
+    ).select(
+        *HOLDING, "date", "is_sale",
+        F.when(is_sale, F.col("all_went") - F.col("all_unmatched")).otherwise(F.col("all_came")).alias("mark"),
+        F.when(~is_sale, F.struct("price")).alias("lot"),
+        F.when(is_sale, F.struct("date", "went", "unmatched", "price")).alias("sale"),
+    )
+    # Read from the end of the line, the purchase and the sale seen last are those of the stretch before a mark.
+    back = Window.partitionBy(*HOLDING).orderBy(F.desc("mark"), F.desc("date"), F.desc("is_sale"))
+    seen = back.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = marks.select(
+        *HOLDING,
+        (F.col("mark") - F.coalesce(F.lead("mark").over(back), F.lit(0))).alias("units"),
+        F.last("lot", ignorenulls=True).over(seen).alias("lot"),
+        F.last("sale", ignorenulls=True).over(seen).alias("sale"),
+    ).filter(F.col("sale").isNotNull())
+    unpriced = F.count_if((F.col("units") > 0) & F.col("lot.price").isNull())
+    sales = stretches.groupBy(*HOLDING, "sale").agg(
+        F.when(unpriced == 0, F.coalesce(F.sum(times("units", "lot.price")), F.lit(0.0))).alias("cost")
+    )
+    matched = F.col("sale.went") - F.col("sale.unmatched")
+    proceeds = F.when(matched == 0, F.lit(0.0)).otherwise(times(matched, "sale.price"))
+    return sales.select(
+        *HOLDING,
+        "sale.date",
+        F.col("sale.went").alias("qty_out"),
+        F.col("sale.unmatched").cast(SUM_MONEY).alias("unmatched_qty"),
+        proceeds.alias("proceeds"),
+        "cost",
+        (proceeds - F.col("cost")).alias("gain"),
+    )
+
+
 def value_changes(history: DataFrame) -> DataFrame:
     """Each month's change in net worth, split into what was saved, paid off and earned.
 
@@ -118,3 +186,34 @@ def deposit_benchmarks(
     return days.select(
         "portfolio_id", "date", "valued", worth(low).alias("benchmark_5"), worth(high).alias("benchmark_10")
     ).filter("valued").drop("valued")
+
+
+def deposit_growth_rate(
+    by_class: DataFrame, entries: DataFrame, prices: DataFrame, cfg: ReportConfig = DEFAULT
+) -> DataFrame:
+    """Each portfolio's latest value, and the yearly growth at which its own deposits would have reached it.
+
+    1.07 means 7 % a year. Growth is null where no factor in ``cfg.growth_range`` leads to the
+    value, or any does; of several, it is the one closest to 1. A portfolio has at most one
+    deposit per day, so its deposits fit into one row.
+    """
+    ship_packages(by_class.sparkSession, folio)
+    least, most = cfg.growth_range
+
+    @F.pandas_udf("double")
+    def growth(deposits: pd.Series, years: pd.Series, value: pd.Series) -> pd.Series:
+        found = (growth_factor(d, y, v, least, most) for d, y, v in zip(deposits, years, value))
+        return pd.Series(found, index=value.index, dtype="Float64")
+
+    classes = [F.coalesce(f"{c}_value", F.lit(0.0)) for c in ("index", "speculative", "leveraged")]
+    latest = by_class.groupBy("portfolio_id").agg(
+        F.max("date").alias("date"), F.max_by(classes[0] + classes[1] + classes[2], "date").alias("value")
+    )
+    paid = daily_contributions(entries, prices).select("portfolio_id", F.col("date").alias("paid_on"), "contributed")
+    years = F.datediff("date", "paid_on") / F.lit(float(cfg.days_per_year))
+    return (
+        latest.join(paid, "portfolio_id", "left")
+        .groupBy("portfolio_id", "date", "value")
+        .agg(F.sort_array(F.collect_list(F.when(years >= 0, F.struct(years.alias("years"), "contributed")))).alias("paid"))
+        .select("portfolio_id", "date", "value", growth("paid.contributed", "paid.years", "value").alias("yearly_growth"))
+    )

@@ -56,3 +56,41 @@ SELECT v.portfolio_id, v.date, coalesce(sum(deposit * pow(1.05, (v.date - d.date
        coalesce(sum(deposit * pow(1.10, (v.date - d.date) / 365.0)), 0) AS benchmark_10
 FROM valued v LEFT JOIN deposits d ON d.portfolio_id = v.portfolio_id AND d.date <= v.date
 GROUP BY ALL"""
+
+
+# Purchases and sales as stretches of one line of units, oldest first, joined where they overlap.
+REALISED_GAINS = "WITH" + PRICES + """,
+moves AS (
+  SELECT portfolio_id, name, account_class, unit_type, date, sum(greatest(qty, 0)) AS came, sum(greatest(-qty, 0)) AS went
+  FROM ledger
+  WHERE date IS NOT NULL AND name <> 'cash' AND account_class IS NOT NULL AND unit_type IS NOT NULL AND qty <> 0
+  GROUP BY ALL
+),
+priced AS (
+  SELECT m.*, CAST(p.unit_price AS DOUBLE) AS price FROM moves m ASOF LEFT JOIN prices p ON m.name = p.name AND m.date >= p.date
+),
+totals AS (
+  SELECT *, sum(came) OVER w AS came_to, sum(went) OVER w AS went_to
+  FROM priced WINDOW w AS (PARTITION BY portfolio_id, name, account_class, unit_type ORDER BY date)
+),
+excess AS (
+  SELECT *, max(greatest(went_to - came_to, 0)) OVER w AS excess
+  FROM totals WINDOW w AS (PARTITION BY portfolio_id, name, account_class, unit_type ORDER BY date)
+),
+line AS (
+  SELECT *, came_to - came AS came_from, went_to - excess AS sold_to, excess - coalesce(lag(excess) OVER w, 0) AS unmatched
+  FROM excess WINDOW w AS (PARTITION BY portfolio_id, name, account_class, unit_type ORDER BY date)
+),
+sales AS (SELECT *, sold_to - went + unmatched AS sold_from FROM line WHERE went > 0),
+costs AS (
+  SELECT s.portfolio_id, s.name, s.account_class, s.unit_type, s.date,
+         CASE WHEN count(*) = count(b.price)
+              THEN sum(CAST(least(b.came_to, s.sold_to) - greatest(b.came_from, s.sold_from) AS DOUBLE) * b.price) END AS paid
+  FROM sales s JOIN line b USING (portfolio_id, name, account_class, unit_type)
+  WHERE b.came_from < s.sold_to AND b.came_to > s.sold_from AND b.came > 0 AND s.sold_to > s.sold_from
+  GROUP BY ALL
+)
+SELECT s.portfolio_id, s.name, s.account_class, s.unit_type, s.date, s.went AS qty_out, s.unmatched AS unmatched_qty,
+       CASE WHEN s.unmatched = s.went THEN 0 ELSE CAST(s.went - s.unmatched AS DOUBLE) * s.price END AS proceeds,
+       CASE WHEN s.unmatched = s.went THEN 0 ELSE c.paid END AS cost, proceeds - cost AS gain
+FROM sales s LEFT JOIN costs c USING (portfolio_id, name, account_class, unit_type, date)"""

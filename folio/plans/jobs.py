@@ -278,6 +278,18 @@ def deposit_benchmarks(spark: SparkSession, root: str) -> DataFrame:
     return R.deposit_benchmarks(P.value_by_class(h.values), h.entries, h.prices)
 
 
+def deposit_growth_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly growth at which each portfolio's own deposits would have reached its latest value."""
+    h = history_inputs(load_tables(spark, root))
+    return R.deposit_growth_rate(P.value_by_class(h.values), h.entries, h.prices)
+
+
+def realised_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Gain or loss of every sale, the oldest units first, for a yearly tax return."""
+    t = load_tables(spark, root)
+    return R.realised_gains(t.ledger, materialize(_dedup(t.asset_values)))
+
+
 # Ledger checks -------------------------------------------------------------------
 
 
