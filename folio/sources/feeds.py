@@ -71,18 +71,29 @@ def quotes(feed_responses: DataFrame, currency: str = "AUD") -> DataFrame:
     exchange's own day, the first ten characters as written, since converting the timestamp to
     UTC would move it back a day. Days of a series that are no dates are skipped.
     """
-    feed, item = F.col("feed"), F.col("item")
-    coin = _typed(_typed(item["quote"], "map<string,string>")[currency], "price string")["price"]
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("day"), F.lit(None).cast("string").alias("item")))
+    feed = F.col("feed")
+
+    def texts(quote: Column) -> Column:
+        item = quote["item"]
+        coin = _typed(_typed(item["quote"], "map<string,string>")[currency], "price string")["price"]
+        return F.struct(
+            F.when(feed == "local", item["code"]).when(feed == "crypto", item["symbol"]).otherwise(F.col("symbol")).alias("code"),
+            F.when(feed == "local", F.substring(item["close_date"], 1, 10)).otherwise(quote["day"]).alias("day"),
+            F.when(feed == "local", item["close_price"]).when(feed == "crypto", coin).otherwise(item[CLOSE_FIELD]).alias("price"),
+        )
+
+    # Filters on a column repeat the work behind it, so JSON is read inside the array and rows are
+    # dropped only after it is spread out; the outer form adds no filter on the array of its own.
+    typed = F.transform("items", lambda q: F.struct(q["day"].alias("day"), _typed(q["item"], ITEM).alias("item")))
+    itself = F.array(F.struct(*(F.lit(None).cast("string").alias(c) for c in ("code", "day", "price"))))
     return (
-        read_bodies(feed_responses).filter(F.col("reason").isNull())
-        .select("feed", "symbol", "fetched_at", F.posexplode(F.concat(itself, "items")).alias("place", "quote"))
-        .select("feed", "symbol", "fetched_at", "place", "quote.day", _typed(F.col("quote.item"), ITEM).alias("item"))
+        read_bodies(feed_responses)
+        .select("feed", "symbol", "fetched_at", F.posexplode_outer(F.concat(itself, F.transform(typed, texts))).alias("place", "quote"))
+        .filter(F.col("place").isNotNull())
         .select(
-            "feed", "symbol", "fetched_at", "place",
-            F.when(feed == "local", item["code"]).when(feed == "crypto", item["symbol"]).otherwise(F.col("symbol")).alias("code"),
-            F.try_to_date(F.when(feed == "local", F.substring(item["close_date"], 1, 10)).otherwise(F.col("day")), "yyyy-MM-dd").alias("date"),
-            to_number(F.when(feed == "local", item["close_price"]).when(feed == "crypto", coin).otherwise(item[CLOSE_FIELD])).alias("price"),
+            "feed", "symbol", "fetched_at", "place", "quote.code",
+            F.try_to_date("quote.day", "yyyy-MM-dd").alias("date"),
+            to_number(F.col("quote.price")).alias("price"),
         )
         .filter((F.col("place") == 0) | F.col("date").isNotNull() | feed.isin("local", "crypto"))
     )
