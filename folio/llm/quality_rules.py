@@ -29,15 +29,19 @@ class Rule:
     rejects: str
 
 
+# Scripts that put no space between words: Chinese, Japanese, Thai, Lao, Khmer, Burmese, Tibetan.
+UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+
 # Thresholds on shares rather than counts, which ordinary prose of any language keeps well clear of.
 RULES = (
     Rule("too_few_words", "n_words < 10"),
     Rule("repeated_phrases", "100 * n_repeat_words > 20 * n_words"),
     Rule("repeated_lines", r"2 * n_dup_lines > size(split(text, '\n', -1))"),
     Rule("symbols", "10 * n_symbols > 3 * n_words"),
-    Rule("odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words"),
+    Rule("odd_word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"
+         rf" AND 3 * length(regexp_replace(text, r'[^{UNSPACED}]+', '')) < word_chars"),
     Rule("capitals", r"2 * length(regexp_replace(text, r'\P{Lu}+', '')) > word_chars"),
-    Rule("few_letters", r"2 * length(regexp_replace(text, r'\P{L}+', '')) < word_chars"),
+    Rule("few_letters", r"2 * length(regexp_replace(text, r'[^\p{L}\p{M}]+', '')) < word_chars"),
 )
 
 

@@ -36,6 +36,16 @@ def test_rule_counts_equal_a_plain_reading(spark):
     assert got == {i: counts(t) for i, t in enumerate(texts)}
 
 
+def test_long_words_are_normal_only_where_words_are_not_spaced(spark):
+    thai = ["ภาษาไทยเขียนติดกัน", "โดยไม่เว้นวรรคระหว่างคำ", "ผู้อ่านแยกคำเองได้", "ช่องว่างใช้จบประโยค"]
+    chinese = ["中文的句子里没有空格，", "读者自己就能分开词语，", "标点符号只用来断开句子。", "所以每一段看起来都很长，"]
+    letters = ["abcdefghijklmnopqrst", "uvwxyzabcdefghijklmn", "opqrstuvwxyzabcdefgh"]  # made-up junk
+    texts = [" ".join(f"{part * 2}{part[k]}" for k in range(4) for part in parts) for parts in (thai, chinese, letters)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.rejected_by for r in judged(measured(docs), RULES).collect()}
+    assert got == {0: None, 1: None, 2: "odd_word_length"}
+
+
 def test_rule_order_changes_no_verdict(odd_docs):
     docs = measured(odd_docs.select("doc_id", "text"))
     ordered = order_rules(odd_docs.select("doc_id", "text"), sample_rows=10)
