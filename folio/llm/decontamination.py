@@ -19,7 +19,7 @@ from folio.llm.tables import saved
 
 SPAN = 8
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
-KEY_BITS = 21
+WORD_BITS = 21  # the filter of seeds has at most 2 ** WORD_BITS words of 64 bits
 
 
 def _tokens(text: str) -> Column:
@@ -85,15 +85,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         _seeded(items, "item_id").withColumn("length", F.lit(0)).unionByName(_parts(items, window, agreement)).distinct(), "benchmark-seeds"
     ).withColumnRenamed("at", "item_at")
     lengths = [row["length"] for row in item_seeds.where("length > 0").select("length").distinct().collect()]
-    # Almost no seed of the corpus is in the benchmark. The last bits of those that are make a
-    # table of at most 2 ** KEY_BITS keys, small enough to broadcast for a benchmark of any size.
-    key = F.col("seed").bitwiseAND(F.lit((1 << KEY_BITS) - 1))
-    keys = F.broadcast(item_seeds.select(key.alias("key")).distinct())
+    # Almost no seed of the corpus is in the benchmark. Each one that is sets a bit in a table of
+    # words, small enough to broadcast for a benchmark of any size; most other seeds meet no set bit.
+    word, bit = F.col("seed").bitwiseAND(F.lit((1 << WORD_BITS) - 1)), F.shiftrightunsigned("seed", 58).cast("int")
+    bits = F.broadcast(item_seeds.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(shiftrightunsigned(seed, 58))))").alias("bits")))
     texts = docs.select("doc_id", _tokens("text").alias("tokens"))
     seeds = _seeded(texts, "doc_id")
     if lengths:
         seeds = seeds.unionByName(_stretches(texts, "doc_id", lengths))
-    likely = seeds.join(keys, key == F.col("key"), "left_semi")
+    likely = seeds.join(bits, word == F.col("word")).where(F.getbit("bits", bit) == 1).drop("word", "bits")
     hits = saved(
         likely.join(item_seeds, "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),

@@ -8,12 +8,15 @@ vantage fingerprint and a radius, with nearer fingerprints on one side and farth
 the other. By the triangle inequality, a fingerprint within ``max_bits`` of one on the near
 side lies at most ``max_bits`` beyond the radius, so only fingerprints in that shell go to
 both sides, and every linked pair meets in some shard. The tree is fitted on a bounded
-sample of fingerprints, which decides how even the shards are, not what is found; each
-shard is divided further by trees of its own until its parts are small.
+sample of fingerprints, which decides how even the shards are, not what is found. Where the
+sample is too thin to make shards small enough, every shard gets a tree of its own, fitted on
+its own sample, so shards don't grow with the corpus. Each is searched by further trees in memory.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from itertools import repeat
 
 import numpy as np
@@ -28,6 +31,8 @@ from folio.llm.tables import texts, with_python
 from folio.session import materialize
 
 SEED = 42
+FEWEST = 64  # sampled fingerprints that show well enough where to divide a shard
+SLAB = 1 << 20  # fingerprints of one shard that a task deals at a time
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -135,15 +140,70 @@ def _has_neighbour(prints: np.ndarray, reach: int, tile: int) -> np.ndarray:
     ])
 
 
+def _leaf_size(share: float, shard_size: int) -> int:
+    """Sampled fingerprints in a shard of ``shard_size``, if ``share`` of all are sampled."""
+    return max(FEWEST, int(shard_size * share))
+
+
+def sharded(prints: DataFrame, reach: int, sample_rows: int, shard_size: int) -> DataFrame:
+    """``shard`` and ``print`` such that any two of the distinct ``prints`` within ``reach`` bits share a shard.
+
+    Shards have about ``shard_size`` fingerprints, twice that at most unless the sample misleads
+    or no vantage point divides them. No step samples more than about ``sample_rows`` at one place.
+    """
+    sample_rows = max(sample_rows, 4 * FEWEST)
+    share = min(1.0, sample_rows / max(1, prints.count()))
+    sampled = prints.sample(share, seed=7).toPandas()["print"].to_numpy("i8").view("u8")
+    tree = prints.sparkSession.sparkContext.broadcast(VantageTree(np.sort(sampled), reach, _leaf_size(share, shard_size)))
+
+    def deal(batches):
+        for batch in batches:
+            for shard, own in tree.value.deal(batch.column(0).to_numpy().view("u8")):
+                yield pa.record_batch({"shard": np.full(len(own), shard, "i8"), "print": own.view("i8")})
+
+    shards = prints.mapInArrow(deal, "shard long, print long")
+    largest = _leaf_size(share, shard_size) / share
+    while largest > 2 * shard_size:
+        share = min(1.0, sample_rows / largest)
+        shards = _divided(materialize(shards), reach, share, _leaf_size(share, shard_size), math.ceil(largest / SLAB))
+        largest = _leaf_size(share, shard_size) / share
+    return shards
+
+
+def _divided(shards: DataFrame, reach: int, share: float, leaf_size: int, slabs: int) -> DataFrame:
+    """``shards`` with each divided by a tree of its own, dealt in ``slabs`` so that no task holds a whole large one."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        tree = VantageTree(np.sort(sample.column("print").to_numpy().view("u8")), reach, leaf_size)
+        return pa.table({"shard": sample.column("shard")[:1], "tree": pa.array([pickle.dumps(tree)], pa.binary())})
+
+    def deal(slab: pa.Table, fitted: pa.Table) -> pa.Table:
+        prints = slab.column("print").to_numpy().view("u8")
+        parts = pickle.loads(fitted.column("tree")[0].as_py()).deal(prints) if len(fitted) else [(0, prints)]
+        # Shards that happen to get one number are searched together, which loses nothing.
+        above = slab.column("shard")[0].as_py() * 1_000_003 if len(slab) else 0
+        return pa.table({
+            "shard": np.concatenate([np.zeros(0, "i8")] + [np.full(len(own), (above + part) % 2**63, "i8") for part, own in parts]),
+            "print": np.concatenate([np.zeros(0, "u8")] + [own for _, own in parts]).view("i8"),
+        })
+
+    # Saved, since all slabs of a shard must be dealt by one tree, also after an executor is lost.
+    trees = materialize(shards.sample(share, seed=7).groupBy("shard").applyInArrow(fit, "shard long, tree binary"))
+    each = trees.select("shard", F.explode(F.expr(f"sequence(0L, {slabs - 1}L)")).alias("slab"), "tree")
+    parted = shards.withColumn("slab", F.pmod(F.xxhash64("print"), F.lit(slabs)).cast("long"))
+    return parted.groupBy("shard", "slab").cogroup(each.groupBy("shard", "slab")).applyInArrow(deal, "shard long, print long")
+
+
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, sample_rows: int = 100_000, shard_size: int = 256
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, sample_rows: int = 100_000, shard_size: int = 4096
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links of at most
     ``max_bits`` differing bits. Null and blank texts have fingerprint zero and are linked
-    like any other. At most ``sample_rows`` distinct fingerprints fit the tree, with shards
-    of about ``shard_size`` of them. Repeated rows give repeated results.
+    like any other. Distinct fingerprints are compared in shards of about ``shard_size``, made
+    by trees that are fitted on about ``sample_rows`` of them each. Repeated rows give repeated
+    results, an empty table an empty one.
     """
 
     @F.pandas_udf("long")
@@ -152,16 +212,6 @@ def simhash_groups(
 
     marked = materialize(with_python(texts(docs)).select("doc_id", prints_of("text").alias("print")))
     distinct = materialize(marked.groupBy("print").agg(F.min("doc_id").alias("first")))
-    total = distinct.count()
-    sampled = distinct.select("print").sample(min(1.0, sample_rows / max(1, total)), seed=7).toPandas()
-    tree = docs.sparkSession.sparkContext.broadcast(
-        VantageTree(np.sort(sampled["print"].to_numpy("i8").view("u8")), max_bits, shard_size)
-    )
-
-    def deal(batches):
-        for batch in batches:
-            for shard, own in tree.value.deal(batch.column(0).to_numpy().view("u8")):
-                yield pa.record_batch({"shard": np.full(len(own), shard, "i4"), "print": own.view("i8")})
 
     def link(shard: pa.Table) -> pa.Table:
         found = spanning_links(shard.column("print").to_numpy().view("u8"), max_bits)
@@ -170,7 +220,8 @@ def simhash_groups(
             "b": np.repeat(np.array([t for _, t in found], "u8"), [len(f) for f, _ in found]).view("i8"),
         })
 
-    links = distinct.select("print").mapInArrow(deal, "shard int, print long").groupBy("shard").applyInArrow(link, "a long, b long")
+    shards = sharded(distinct.select("print"), max_bits, sample_rows, shard_size)
+    links = shards.groupBy("shard").applyInArrow(link, "a long, b long")
     groups = connected_components(materialize(links))
     rooted = distinct.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("root", "print").alias("root")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from folio.llm.components import connected_components
 from folio.llm.packing import WordTokens, best_fit_packing, plan
-from folio.llm.simhash import VantageTree, fingerprint, simhash_groups, spanning_links
+from folio.llm import simhash
+from folio.llm.simhash import VantageTree, fingerprint, sharded, simhash_groups, spanning_links
+from folio.llm.tables import with_python
 
 
 def roots(nodes, pairs):
@@ -56,6 +58,21 @@ def test_shards_keep_every_close_pair_together():
     assert roots(nodes, links) == roots(nodes, [(int(prints[a]), int(prints[b])) for a, b in zip(*np.nonzero(close)) if a < b])
 
 
+def test_shards_stay_small_and_whole_when_divided_again(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SLAB", 100)
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 2**64, 2000, dtype="u8")
+    near = base ^ (np.uint64(1) << rng.integers(0, 64, 2000, dtype="u8")) ^ (np.uint64(1) << rng.integers(0, 64, 2000, dtype="u8"))
+    prints = spark.createDataFrame([(int(p),) for p in np.unique(np.concatenate([base, near])).view("i8")], "print long")
+    shards = {}
+    for r in sharded(with_python(prints), 2, sample_rows=256, shard_size=100).collect():
+        shards.setdefault(r.print, set()).add(r.shard)
+    assert len(shards) == prints.count()
+    assert all(shards[a] & shards[b] for a, b in zip(base.view("i8").tolist(), near.view("i8").tolist()))
+    sizes = np.unique([s for own in shards.values() for s in own], return_counts=True)[1]
+    assert len(sizes) > 50 and sizes.max() < 400
+
+
 def test_near_copies_share_a_group(spark, odd_docs, no_docs):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash_groups(odd_docs).collect()}
     assert got[0] == got[1] == got[2] == ("0" * 16, 0)
