@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<kind:string, start:int, end:int>>"
+BLOCK = 1024  # characters
+GROUP = 128  # array elements
 
 
 def listed(spans: Column) -> Column:
@@ -17,20 +21,60 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(*kinds))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """``merge`` of 0 and the elements up to each one, for an array of integers from 0 up that isn't empty.
+
+    An aggregate copies what it has gathered for every element. So that long arrays don't take
+    time by the square of their length, they are merged in groups.
+    """
+
+    def along(items: Column, start: Column, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(items, F.array(start), lambda a, x: F.concat(a, F.array(merge(F.element_at(a, -1), value(x)))))
+
+    def by_group(groups: Column) -> Column:
+        before = along(groups, F.lit(0), lambda own: F.aggregate(own, F.lit(0), lambda a, x: merge(a, x)))
+        return F.flatten(F.zip_with(groups, before, lambda own, start: F.when(
+            own.isNotNull(), F.slice(along(own, start, lambda x: x), 2, GROUP)
+        ).otherwise(F.array().cast("array<int>"))))
+
+    return once(numbers, lambda every: once(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(every) - 1) / GROUP).cast("int")), lambda k: F.slice(every, k * GROUP + 1, GROUP)
+    ), by_group))
+
+
+def with_blocks(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(blocks)``, for ``cut`` to take parts from.
+
+    A part of a text is found by counting characters from its start, which takes long for very
+    many parts of a long text. So the text is first cut into blocks of one length.
+    """
+    return once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), use)
+
+
+def cut(blocks: Column, start: Column, length: Column) -> Column:
+    """``length`` characters of a text in blocks, from ``start`` (0 is the first)."""
+    first = F.floor(start / BLOCK).cast("int")
+    own = F.slice(blocks, first + 1, F.floor((start + length) / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(own, ""), start % BLOCK + 1, length)
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets.
 
     Overlapping spans are replaced together, under the kind that starts first.
     """
-    spans = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
-    cut = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda a, s: F.struct(
-            F.when(s["start"] >= a["at"], F.concat(
-                a["done"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("<"), s["kind"], F.lit(">"),
-            )).otherwise(a["done"]).alias("done"),
-            F.greatest(a["at"], s["end"]).alias("at"),
-        ),
-    )
-    return F.when(F.size(spans) > 0, F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.length(text)))).otherwise(text)
+
+    def parts(ordered: Column) -> Column:
+        done = F.concat(F.array(F.lit(0)), running(F.transform(ordered, lambda s: s["end"]), F.greatest))
+        # The last place has no span: what follows it is the rest of the text.
+        return with_blocks(text, lambda blocks: F.zip_with(ordered, done, lambda s, at: F.when(
+            s.isNull(), F.substring(text, at + 1, F.length(text))
+        ).when(s["start"] >= at, F.concat(cut(blocks, at, s["start"] - at), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")))
+
+    ordered = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
+    return F.when(F.size(spans) > 0, F.array_join(once(ordered, parts), "")).otherwise(text)
