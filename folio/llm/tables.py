@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import folio
-from folio.session import job_dir, ship_packages
+from folio.session import ship_packages, stored
 
 # ASCII white space separates words everywhere in this package.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -32,10 +30,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage of results that several later steps read: a lost executor re-reads
     the files. Each call writes a new folder, left to the cluster's retention policy.
     """
-    spark = df.sparkSession
-    path = f"{job_dir(spark, 'corpus')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, compression="zstd")  # mostly texts, which the default codec leaves half again as large
-    return spark.read.schema(df.schema).parquet(path)
+    return stored(df, name, "corpus")
 
 
 def with_python(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from folio.operators import positions as P
 from folio.plans import jobs
 from folio.plans.jobs import history_of, unleveraged_of
+from folio.session import shared_dir, stored
 from folio.sinks.versioned import Log, read_current
 from folio.sources.tables import load_tables
 from folio.streaming import incremental
@@ -72,6 +73,22 @@ def test_a_history_reads_every_ledger_row_once(spark, tables, report):
     assert read.value == tables.ledger.count()
 
 
+def test_a_history_stores_less_than_its_ledger_takes_in_memory(spark, tables):
+    size = lambda: sum(os.path.getsize(os.path.join(base, f)) for base, _, names in os.walk(shared_dir(spark).removeprefix("file:")) for f in names)
+    before = size()
+    history_of(tables).write.format("noop").mode("overwrite").save()
+    assert size() - before < 60 * tables.ledger.count()
+
+
+def test_a_history_deals_out_the_ledger_and_the_merged_rows_once(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "stored", lambda df, name: plans.append(df) or stored(df, name))
+    plans.append(history_of(tables))
+    dealt = [df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") for df in plans]
+    assert dealt == [0, 1, 0, 1]  # prices, ledger, portfolios, history
+    assert "ENSURE_REQUIREMENTS" not in plans[1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bounded_days_equal_the_same_days_of_all(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     h = jobs.history_inputs(load_tables(spark, root))
