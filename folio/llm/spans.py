@@ -63,10 +63,10 @@ def cut(blocks: Column, start: Column, length: Column) -> Column:
     return F.substring(F.array_join(own, ""), start % BLOCK + 1, length)
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets.
+def _replaced(text: Column, spans: Column, part: Callable[[Column, Column, Column], Column]) -> Column:
+    """``text`` put together from ``part(blocks, span, done)`` for every span, by place, and the rest after the last.
 
-    Overlapping spans are replaced together, under the kind that starts first.
+    ``done`` is where the spans before it have ended.
     """
 
     def parts(ordered: Column) -> Column:
@@ -74,7 +74,25 @@ def redacted(text: Column, spans: Column) -> Column:
         # The last place has no span: what follows it is the rest of the text.
         return with_blocks(text, lambda blocks: F.zip_with(ordered, done, lambda s, at: F.when(
             s.isNull(), F.substring(text, at + 1, F.length(text))
-        ).when(s["start"] >= at, F.concat(cut(blocks, at, s["start"] - at), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")))
+        ).otherwise(part(blocks, s, at))))
 
     ordered = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
     return F.when(F.size(spans) > 0, F.array_join(once(ordered, parts), "")).otherwise(text)
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by its kind in angle brackets.
+
+    Overlapping spans are replaced together, under the kind that starts first.
+    """
+    return _replaced(text, spans, lambda blocks, s, at: F.when(
+        s["start"] >= at, F.concat(cut(blocks, at, s["start"] - at), F.lit("<"), s["kind"], F.lit(">"))
+    ).otherwise(""))
+
+
+def blanked(text: Column, spans: Column) -> Column:
+    """``text`` with a space for every character of a span, so that all else keeps its place."""
+    return _replaced(text, spans, lambda blocks, s, at: F.concat(
+        F.when(s["start"] > at, cut(blocks, at, s["start"] - at)).otherwise(""),
+        F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))),
+    ))

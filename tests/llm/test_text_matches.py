@@ -170,3 +170,21 @@ def test_entities_and_their_terms_leave_the_text(spark):
     got = sorted((r.doc_id, r.text) for r in personal_data(docs).collect())
     clean = [f"<term>, <email>, about {i}" for i in range(5)] + texts[5:-1] + [""]
     assert got == sorted([*enumerate(clean), (0, "another text")])
+
+
+def test_terms_far_from_an_entity_are_marked(spark):
+    rng = random.Random(9)
+    # Names and addresses made up for the test.
+    texts = [f"q{i}@mail.example " + " ".join(words(rng, 300)) + f" Zabriskie{i}" for i in range(3)]
+    texts += [" ".join(words(rng, 400)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data(docs).where("size(spans) > 0").collect():
+        assert {texts[row.doc_id][s.start : s.end] for s in row.spans} == {f"q{row.doc_id}@mail.example", f"Zabriskie{row.doc_id}"}
+
+
+def test_a_long_text_of_entities_and_terms_makes_no_pairs_of_all(spark):
+    # Addresses made up for the test.
+    text = " ".join(f"name{i}x a{i}@mail.example" for i in range(20_000))
+    docs = spark.createDataFrame([(0, text)] + [(i, f"about {i}") for i in range(1, 400)], "doc_id long, text string")
+    row = personal_data(docs).where("doc_id = 0").first()
+    assert row.text == " ".join(["<term> <email>"] * 20_000)
