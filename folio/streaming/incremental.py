@@ -31,7 +31,7 @@ from folio.functions.columns import is_not, sum_qty, utc_day
 from folio.operators import pricing as Q
 from folio.operators.history import HISTORY_SCHEMA
 from folio.operators.positions import HOLDING
-from folio.session import materialize
+from folio.session import materialize, stored
 from folio.sinks.versioned import compact, merge_version, read_current, write_version
 from folio.sources import feeds
 from folio.sources.tables import Tables
@@ -188,7 +188,8 @@ def refresh_history(t: Tables, out_dir: str, changed: DataFrame | None = None, c
     if changed is None:
         write_version(history_of(t, cfg), out_dir)
         return
-    changed = materialize(changed.select("portfolio_id").distinct())
+    # Its files tell how small the list is: then the tables are filtered where they are, without a shuffle.
+    changed = stored(changed.select("portfolio_id").distinct(), "changed")
     if not changed.isEmpty():
         own = {name: getattr(t, name).join(changed, "portfolio_id", "left_semi") for name in PORTFOLIO_TABLES}
         merge_version(history_of(dataclasses.replace(t, **own), cfg), out_dir, ["portfolio_id"], changed)

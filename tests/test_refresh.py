@@ -45,6 +45,20 @@ def test_one_changed_portfolio_recomputes_one_portfolio(spark, tables, tmp_path)
     assert Log(spark, out).newest() == log.newest()
 
 
+def test_tables_are_not_shuffled_to_find_few_changed_portfolios(spark, tables, tmp_path, monkeypatch):
+    given, ids = [], tables.ledger.select("portfolio_id").where("portfolio_id % 5 = 0")
+    monkeypatch.setattr(jobs, "history_of", lambda t, cfg: given.append(t) or history_of(t, cfg))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "4k")  # the list takes less, the ledger's column of ids more
+    try:
+        incremental.refresh_history(tables, str(tmp_path), ids)
+        plan = given[0].ledger._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_batch_writes_only_holdings_with_new_entries(spark, tmp_path):
     landing, out, checkpoint = (str(tmp_path / p) for p in ("landing", "out", "checkpoint"))
     entry = lambda name, day, qty: (1, D(day), name, "index", "shares", "buy", M(qty))
