@@ -103,6 +103,16 @@ def test_a_history_deals_out_the_ledger_and_the_merged_rows_once(spark, tables,
     assert "ENSURE_REQUIREMENTS" not in plans[1]._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "report", [history_of, unleveraged_of, lambda t: P.value_by_asset_total(jobs.history_inputs(t).dealt_values)]
+)
+def test_values_are_made_and_summed_after_the_last_shuffle(spark, tables, report):
+    plan = report(tables)._jdf.queryExecution().executedPlan().toString()
+    last_steps, *earlier = plan.split("REPARTITION_BY_NUM")  # plans are printed from the last step to the first
+    assert len(earlier) == 1
+    assert "Generate explode" in last_steps and "Exchange hashpartitioning" not in last_steps
+
+
 def test_bounded_days_equal_the_same_days_of_all(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     h = jobs.history_inputs(load_tables(spark, root))
