@@ -113,6 +113,24 @@ def test_values_are_made_and_summed_after_the_last_shuffle(spark, tables, report
     assert "Generate explode" in last_steps and "Exchange hashpartitioning" not in last_steps
 
 
+def test_stored_tables_are_made_by_small_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    seen = []
+
+    class Rows:
+        """Rows to be stored that note the task size while they are written."""
+
+        sparkSession, schema = spark, spark.range(3).schema
+
+        @property
+        def write(self):
+            seen.append(spark.conf.get(size))
+            return spark.range(3).write
+
+    assert stored(Rows(), "small").count() == 3
+    assert seen == ["16m"] and spark.conf.get(size, None) is None
+
+
 def test_bounded_days_equal_the_same_days_of_all(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     h = jobs.history_inputs(load_tables(spark, root))
