@@ -113,6 +113,20 @@ def test_values_are_made_and_summed_after_the_last_shuffle(spark, tables, report
     assert "Generate explode" in last_steps and "Exchange hashpartitioning" not in last_steps
 
 
+@pytest.mark.parametrize("report", [history_of, unleveraged_of])
+def test_a_history_sums_values_without_sorting_them(spark, tables, report):
+    plan = report(tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan.split("REPARTITION_BY_NUM")[0]
+
+
+def test_many_holdings_are_valued_in_more_groups_with_the_same_results(spark, tables, monkeypatch):
+    usual = history_of(tables)
+    monkeypatch.setattr(P, "HOLDINGS_PER_GROUP", 20)
+    many = history_of(tables)
+    assert many.rdd.getNumPartitions() > usual.rdd.getNumPartitions() == 4
+    assert compare(_rows(many), _rows(usual)) is None
+
+
 def test_stored_tables_are_made_by_small_tasks(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     seen = []
